@@ -22,7 +22,7 @@ def iso_date(text) -> Column:
     """Surrounding white space ignored, then exactly yyyy-MM-dd and a real date."""
     trimmed = F.regexp_replace(_col(text), r"(?U)\A\s+|\s+\z", "")
     return F.when(
-        trimmed.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(trimmed, F.lit("yyyy-MM-dd"))
+        trimmed.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(trimmed, "yyyy-MM-dd")
     )
 
 

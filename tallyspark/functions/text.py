@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -35,12 +36,15 @@ def normalize_name(name: str | None) -> str | None:
     return " ".join(folded.split())
 
 
-@pandas_udf("string")
-def name_key(names: pd.Series) -> pd.Series:
-    """Company-name matching key; Spark has no Unicode normalization built in."""
+def _name_keys(names: pd.Series) -> pd.Series:
     return names.map(normalize_name, na_action="ignore")
 
 
+def name_key(name) -> Column:
+    """Company-name matching key, computed in Arrow batches (Spark has no Unicode normalization)."""
+    return pandas_udf(_name_keys, T.StringType())(_col(name))
+
+
 def phone_key(phone) -> Column:
     """Last nine digits of a phone, when it has at least nine digits."""
     digits = F.regexp_replace(_col(phone), "[^0-9]", "")

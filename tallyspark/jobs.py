@@ -10,8 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.plans import reports
-from tallyspark.sources.store import read_store
+from tallyspark import schema as S
+from tallyspark.plans import analytics, approx, catalog, checks, inserts, loading, reports
+from tallyspark.session import new_work_folder
+from tallyspark.sources.store import read_store, read_table
+from tallyspark.sources.warehouse import Warehouse, overlay_warehouse
+
+# Catalog database the store's tables, views and functions are registered in.
+STORE_DATABASE = "store"
 
 # Reports
 
@@ -50,3 +56,150 @@ def all_client_purchase_histories(spark: SparkSession, folder: str) -> DataFrame
 
 def payment_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.payment_summary(read_store(spark, folder))
+
+
+# Data quality
+
+
+def _checks_job(check):
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        return check(read_store(spark, folder))
+
+    run.__doc__ = check.__doc__
+    return run
+
+
+check_required_fields = _checks_job(checks.check_required_fields)
+check_domains = _checks_job(checks.check_domains)
+check_phone_pattern = _checks_job(checks.check_phone_pattern)
+check_lower_bounds = _checks_job(checks.check_lower_bounds)
+check_discount_range = _checks_job(checks.check_discount_range)
+check_text_lengths = _checks_job(checks.check_text_lengths)
+check_primary_keys = _checks_job(checks.check_primary_keys)
+check_foreign_keys = _checks_job(checks.check_foreign_keys)
+validate_clients = _checks_job(checks.validate_clients)
+validate_products = _checks_job(checks.validate_products)
+validate_sales = _checks_job(checks.validate_sales)
+data_quality_scorecard = _checks_job(checks.data_quality_scorecard)
+
+# Analytics
+
+daily_sales_totals = _checks_job(analytics.daily_sales_totals)
+monthly_client_spend = _checks_job(analytics.monthly_client_spend)
+product_sales_ranking = _checks_job(analytics.product_sales_ranking)
+top_clients_by_net_spend = _checks_job(analytics.top_clients_by_net_spend)
+top_products_per_client = _checks_job(analytics.top_products_per_client)
+client_kind_summary = _checks_job(analytics.client_kind_summary)
+delivery_cost_by_client = _checks_job(analytics.delivery_cost_by_client)
+stock_shortfall = _checks_job(analytics.stock_shortfall)
+idle_clients = _checks_job(analytics.idle_clients)
+duplicate_company_names = _checks_job(analytics.duplicate_company_names)
+discount_impact_by_month = _checks_job(analytics.discount_impact_by_month)
+payment_mix_by_product = _checks_job(analytics.payment_mix_by_product)
+first_and_last_purchase = _checks_job(analytics.first_and_last_purchase)
+repeat_purchase_intervals = _checks_job(analytics.repeat_purchase_intervals)
+running_client_spend = _checks_job(analytics.running_client_spend)
+client_rfm_scores = _checks_job(analytics.client_rfm_scores)
+sales_cube_kind_payment_delivery = _checks_job(analytics.sales_cube_kind_payment_delivery)
+product_copurchase_pairs = _checks_job(analytics.product_copurchase_pairs)
+client_identity_clusters = _checks_job(analytics.client_identity_clusters)
+
+# Approximate aggregates
+
+approx_distinct_buyers_per_product = _checks_job(approx.approx_distinct_buyers_per_product)
+approx_daily_distinct_clients = _checks_job(approx.approx_daily_distinct_clients)
+approx_net_amount_quantiles_by_month = _checks_job(approx.approx_net_amount_quantiles_by_month)
+approx_top_clients_by_sales = _checks_job(approx.approx_top_clients_by_sales)
+
+# Insert batches
+
+
+def coerce_sale_inserts(spark: SparkSession, folder: str) -> DataFrame:
+    return inserts.coerce_sale_lines(read_table(spark, folder, S.SALE_INSERTS))
+
+
+def coerce_product_inserts(spark: SparkSession, folder: str) -> DataFrame:
+    return inserts.coerce_product_lines(read_table(spark, folder, S.PRODUCT_INSERTS))
+
+
+def drop_replayed_insert_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return inserts.drop_replayed_lines(read_table(spark, folder, S.SALE_INSERTS))
+
+
+def detect_resent_batches(spark: SparkSession, folder: str) -> DataFrame:
+    return inserts.detect_resent_batches(read_table(spark, folder, S.SALE_INSERTS))
+
+
+def assign_sale_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return inserts.assign_sale_ids(read_table(spark, folder, S.SALE_INSERTS), read_table(spark, folder, S.SALES))
+
+
+# Loads, deletes and the catalog (these write under the shared checkpoint folder)
+
+
+def _warehouse(spark: SparkSession, folder: str, purpose: str) -> Warehouse:
+    return overlay_warehouse(folder, new_work_folder(spark, purpose))
+
+
+def append_client_inserts(spark: SparkSession, folder: str) -> DataFrame:
+    warehouse = _warehouse(spark, folder, "append-clients")
+    return loading.append_client_inserts(spark, warehouse, read_table(spark, folder, S.CLIENT_INSERTS))
+
+
+def load_store_batches(spark: SparkSession, folder: str) -> DataFrame:
+    warehouse = _warehouse(spark, folder, "store-load")
+    return loading.load_store_batches(
+        spark,
+        warehouse,
+        read_table(spark, folder, S.CLIENT_INSERTS),
+        read_table(spark, folder, S.PRODUCT_INSERTS),
+        read_table(spark, folder, S.SALE_INSERTS),
+    )
+
+
+def load_sales_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    warehouse = _warehouse(spark, folder, "sale-load")
+    return loading.load_sales_with_quarantine(spark, warehouse, read_table(spark, folder, S.SALE_INSERTS))
+
+
+def refresh_payment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    warehouse = _warehouse(spark, folder, "summary-refresh")
+    summary_root = new_work_folder(spark, "payment-summary")
+    loading.refresh_payment_summary(spark, warehouse, summary_root)
+    loading.load_sales_with_quarantine(spark, warehouse, read_table(spark, folder, S.SALE_INSERTS))
+    return loading.refresh_payment_summary(spark, warehouse, summary_root)
+
+
+def cascade_delete_requests(spark: SparkSession, folder: str) -> DataFrame:
+    out_root = new_work_folder(spark, "cascade-delete")
+    return loading.cascade_delete(
+        read_store(spark, folder), read_table(spark, folder, S.REMOVAL_REQUESTS), out_root
+    )
+
+
+def scan_relation(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.scan_relation(spark, S.SALES, read_store(spark, folder))
+
+
+def _registered(spark: SparkSession, folder: str, purpose: str) -> str:
+    _warehouse(spark, folder, purpose).register(spark, STORE_DATABASE)
+    return STORE_DATABASE
+
+
+def register_report_views(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.register_report_views(spark, _registered(spark, folder, "views"))
+
+
+def register_report_functions(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.register_report_functions(spark, _registered(spark, folder, "functions"))
+
+
+def export_store_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    db = _registered(spark, folder, "export")
+    for sql in catalog.report_view_statements(db).values():
+        spark.sql(sql)
+    return catalog.export_database(spark, db, new_work_folder(spark, "export"))
+
+
+def run_named_report(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.run_named_report(read_store(spark, folder), "client_purchases", client_id=1)
