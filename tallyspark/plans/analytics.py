@@ -142,7 +142,7 @@ def delivery_cost_by_client(store: Store) -> DataFrame:
         F.count(F.lit(1)).alias("deliveries"),
         F.count("delivery_cost").alias("priced_deliveries"),
         F.sum("delivery_cost").cast(GROSS_SUM_TYPE).alias("cost_total"),
-        (F.sum("delivery_cost") / F.count("delivery_cost")).cast("double").alias("cost_avg"),
+        (F.sum("delivery_cost").cast("double") / F.count("delivery_cost")).alias("cost_avg"),
     )
 
 
@@ -396,3 +396,192 @@ def client_identity_clusters(store: Store) -> DataFrame:
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda x, y: x.unionByName(y), frames)
+
+
+# DuckDB statements stating each result over the stored tables, for the tests.
+# Each sale is priced by a correlated sum over its product rows, independent of
+# the collapsed-price join the Spark plans use.
+
+PRICED_SALES_SQL = """
+WITH s AS (SELECT *, ROW_NUMBER() OVER () AS rid FROM (SELECT DISTINCT * FROM store_sales)),
+     p AS (SELECT DISTINCT * FROM store_products),
+     c AS (SELECT DISTINCT * FROM store_clients),
+     sp AS (
+       SELECT s.*,
+         (SELECT SUM(CAST(p.price AS DECIMAL(38,2)) * s.quantity) FROM p WHERE p.product_id = s.product_id) AS gross,
+         (SELECT SUM(CAST(p.price AS DECIMAL(38,2)) * s.quantity * (100 - s.discount) * 0.01)
+            FROM p WHERE p.product_id = s.product_id) AS net,
+         EXISTS (SELECT 1 FROM p WHERE p.product_id = s.product_id) AS has_product
+       FROM s)
+"""
+
+DAILY_SALES_TOTALS_SQL = (
+    PRICED_SALES_SQL
+    + """
+SELECT sale_date, payment_method, COUNT(*) AS sales_count, CAST(SUM(quantity) AS BIGINT) AS units,
+       CAST(SUM(gross) AS DECIMAL(38,2)) AS gross_amount, CAST(SUM(net) AS DECIMAL(38,6)) AS net_amount
+FROM sp WHERE sale_date IS NOT NULL GROUP BY sale_date, payment_method
+"""
+)
+
+MONTHLY_CLIENT_SPEND_SQL = (
+    PRICED_SALES_SQL
+    + """
+SELECT client_id, CAST(date_trunc('month', sale_date) AS DATE) AS month, COUNT(*) AS sales_count,
+       CAST(SUM(gross) AS DECIMAL(38,2)) AS gross_amount, CAST(SUM(net) AS DECIMAL(38,6)) AS net_amount
+FROM sp WHERE client_id IS NOT NULL AND sale_date IS NOT NULL AND has_product GROUP BY ALL
+"""
+)
+
+PRODUCT_SALES_RANKING_SQL = (
+    PRICED_SALES_SQL
+    + """
+, g AS (SELECT product_id, CAST(SUM(quantity) AS BIGINT) AS units, CAST(SUM(gross) AS DECIMAL(38,2)) AS gross_amount
+        FROM sp WHERE has_product GROUP BY product_id HAVING SUM(gross) IS NOT NULL)
+SELECT * FROM (
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY gross_amount DESC, product_id) AS INTEGER) AS rank,
+         product_id, units, gross_amount FROM g) WHERE rank <= 100
+"""
+)
+
+TOP_CLIENTS_BY_NET_SPEND_SQL = (
+    PRICED_SALES_SQL
+    + """
+, g AS (SELECT client_id, CAST(SUM(net) AS DECIMAL(38,6)) AS net_amount, CAST(SUM(gross) AS DECIMAL(38,2)) AS gross_amount
+        FROM sp WHERE client_id IS NOT NULL AND has_product GROUP BY client_id HAVING SUM(net) IS NOT NULL)
+SELECT * FROM (
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY net_amount DESC, client_id) AS INTEGER) AS rank,
+         client_id, net_amount, gross_amount FROM g) WHERE rank <= 100
+"""
+)
+
+TOP_PRODUCTS_PER_CLIENT_SQL = """
+WITH u AS (SELECT client_id, product_id, CAST(SUM(quantity) AS BIGINT) AS units
+           FROM (SELECT DISTINCT * FROM store_sales)
+           WHERE client_id IS NOT NULL AND product_id IS NOT NULL AND quantity IS NOT NULL GROUP BY ALL)
+SELECT * FROM (
+  SELECT client_id,
+         CAST(ROW_NUMBER() OVER (PARTITION BY client_id ORDER BY units DESC, product_id) AS INTEGER) AS rank,
+         product_id, units FROM u) WHERE rank <= 3
+"""
+
+CLIENT_KIND_SUMMARY_SQL = (
+    PRICED_SALES_SQL
+    + """
+SELECT c.legal_or_physical, COUNT(DISTINCT sp.client_id) AS clients, COUNT(DISTINCT sp.rid) AS sales_count,
+       CAST(SUM(sp.gross) AS DECIMAL(38,2)) AS gross_amount
+FROM sp JOIN c ON sp.client_id = c.client_id WHERE sp.has_product GROUP BY c.legal_or_physical
+"""
+)
+
+DELIVERY_COST_BY_CLIENT_SQL = """
+SELECT client_id, COUNT(*) AS deliveries, COUNT(delivery_cost) AS priced_deliveries,
+       CAST(SUM(delivery_cost) AS DECIMAL(38,2)) AS cost_total,
+       CASE WHEN COUNT(delivery_cost) > 0 THEN CAST(SUM(delivery_cost) AS DOUBLE) / COUNT(delivery_cost) END AS cost_avg
+FROM (SELECT DISTINCT * FROM store_sales) WHERE delivery_needed AND client_id IS NOT NULL GROUP BY client_id
+"""
+
+STOCK_SHORTFALL_SQL = """
+WITH sold AS (SELECT product_id, CAST(SUM(quantity) AS BIGINT) AS units_sold
+              FROM (SELECT DISTINCT * FROM store_sales) WHERE product_id IS NOT NULL AND quantity > 0 GROUP BY ALL)
+SELECT DISTINCT p.product_id, p.stock_quantity, sold.units_sold,
+       CAST(sold.units_sold - p.stock_quantity AS BIGINT) AS shortfall
+FROM store_products p JOIN sold ON p.product_id = sold.product_id
+WHERE p.stock_quantity IS NOT NULL AND sold.units_sold > p.stock_quantity
+"""
+
+IDLE_CLIENTS_SQL = """
+SELECT client_id, COUNT(*) AS stored_rows FROM store_clients
+WHERE client_id NOT IN (SELECT client_id FROM store_sales WHERE client_id IS NOT NULL)
+GROUP BY client_id
+"""
+
+DISCOUNT_IMPACT_BY_MONTH_SQL = (
+    PRICED_SALES_SQL
+    + """
+SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month,
+       COUNT(*) FILTER (WHERE discount IS NOT NULL) AS discounted_sales,
+       CAST(SUM(gross) FILTER (WHERE discount IS NOT NULL) AS DECIMAL(38,2)) AS gross_discounted,
+       CAST(SUM(net) FILTER (WHERE discount IS NOT NULL) AS DECIMAL(38,6)) AS net_discounted,
+       CAST(SUM(gross) FILTER (WHERE discount IS NOT NULL) - SUM(net) FILTER (WHERE discount IS NOT NULL)
+            AS DECIMAL(38,6)) AS given_away,
+       COUNT(*) FILTER (WHERE discount IS NULL) AS undiscounted_sales
+FROM sp WHERE sale_date IS NOT NULL AND has_product GROUP BY ALL
+"""
+)
+
+PAYMENT_MIX_BY_PRODUCT_SQL = """
+WITH m AS (
+  SELECT product_id,
+         CAST(SUM(CASE WHEN payment_method = 'готівковий' THEN quantity ELSE 0 END) AS BIGINT) AS cash_units,
+         CAST(SUM(CASE WHEN payment_method = 'безготівковий' THEN quantity ELSE 0 END) AS BIGINT) AS non_cash_units,
+         CAST(SUM(CASE WHEN payment_method IS NULL OR payment_method NOT IN ('готівковий', 'безготівковий')
+                       THEN quantity ELSE 0 END) AS BIGINT) AS other_units
+  FROM (SELECT DISTINCT * FROM store_sales) WHERE product_id IS NOT NULL AND quantity IS NOT NULL GROUP BY ALL)
+SELECT *, CASE WHEN cash_units + non_cash_units <> 0
+               THEN CAST(cash_units AS DOUBLE) / (cash_units + non_cash_units) END AS cash_share
+FROM m
+"""
+
+FIRST_AND_LAST_PURCHASE_SQL = """
+SELECT client_id, MIN(sale_date) AS first_date, MAX(sale_date) AS last_date,
+       CAST(datediff('day', MIN(sale_date), MAX(sale_date)) AS INTEGER) AS span_days,
+       COUNT(DISTINCT sale_date) AS purchase_days
+FROM store_sales WHERE client_id IS NOT NULL AND sale_date IS NOT NULL GROUP BY client_id
+"""
+
+REPEAT_PURCHASE_INTERVALS_SQL = """
+WITH d AS (SELECT client_id, sale_date, COUNT(*) AS sales_that_day
+           FROM (SELECT DISTINCT * FROM store_sales)
+           WHERE client_id IS NOT NULL AND sale_date IS NOT NULL GROUP BY ALL),
+     g AS (SELECT *, LAG(sale_date) OVER (PARTITION BY client_id ORDER BY sale_date) AS prev FROM d)
+SELECT client_id, sale_date, CAST(datediff('day', prev, sale_date) AS INTEGER) AS gap_days, sales_that_day
+FROM g WHERE prev IS NOT NULL
+"""
+
+RUNNING_CLIENT_SPEND_SQL = (
+    PRICED_SALES_SQL
+    + """
+, d AS (SELECT client_id, sale_date, SUM(gross) AS day_gross FROM sp
+        WHERE client_id IS NOT NULL AND sale_date IS NOT NULL AND has_product GROUP BY ALL)
+SELECT client_id, sale_date, CAST(day_gross AS DECIMAL(38,2)) AS day_gross,
+       CAST(SUM(day_gross) OVER (PARTITION BY client_id ORDER BY sale_date
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS running_gross
+FROM d
+"""
+)
+
+CLIENT_RFM_SCORES_SQL = (
+    PRICED_SALES_SQL
+    + """
+, k AS (SELECT client_id, CAST(datediff('day', MAX(sale_date), DATE '2024-12-31') AS INTEGER) AS recency_days,
+               COUNT(*) AS frequency,
+               CAST(COALESCE(SUM(gross) FILTER (WHERE has_product), 0) AS DECIMAL(38,2)) AS monetary
+        FROM sp WHERE client_id IS NOT NULL GROUP BY client_id HAVING MAX(sale_date) IS NOT NULL),
+  n AS (SELECT COUNT(*) AS n FROM k)
+SELECT client_id, recency_days, frequency, monetary,
+       CAST(1 + floor(5 * (RANK() OVER (ORDER BY recency_days DESC) - 1) / n.n) AS INTEGER) AS r_score,
+       CAST(1 + floor(5 * (RANK() OVER (ORDER BY frequency) - 1) / n.n) AS INTEGER) AS f_score,
+       CAST(1 + floor(5 * (RANK() OVER (ORDER BY monetary) - 1) / n.n) AS INTEGER) AS m_score
+FROM k, n
+"""
+)
+
+SALES_CUBE_KIND_PAYMENT_DELIVERY_SQL = (
+    PRICED_SALES_SQL
+    + """
+SELECT c.legal_or_physical, sp.payment_method, sp.delivery_needed,
+       CAST(GROUPING(c.legal_or_physical, sp.payment_method, sp.delivery_needed) AS INTEGER) AS grouping_id,
+       COUNT(DISTINCT sp.rid) AS sales_count, CAST(SUM(sp.gross) AS DECIMAL(38,2)) AS gross_amount
+FROM sp JOIN c ON sp.client_id = c.client_id WHERE sp.has_product
+GROUP BY CUBE (c.legal_or_physical, sp.payment_method, sp.delivery_needed)
+"""
+)
+
+PRODUCT_COPURCHASE_PAIRS_SQL = """
+WITH b AS (SELECT DISTINCT client_id, sale_date, product_id FROM store_sales
+           WHERE client_id IS NOT NULL AND sale_date IS NOT NULL AND product_id IS NOT NULL)
+SELECT x.product_id AS product_a, y.product_id AS product_b, COUNT(*) AS baskets
+FROM b x JOIN b y ON x.client_id = y.client_id AND x.sale_date = y.sale_date AND x.product_id < y.product_id
+GROUP BY ALL HAVING COUNT(*) >= 5
+"""

@@ -138,3 +138,82 @@ def client_rows_from_lines(client_inserts: DataFrame, clients: DataFrame) -> Dat
     )
     numbered = assign_ids(fitted, "client_id", next_id(clients, "client_id"))
     return numbered.select("client_id", "batch_id", "line_no", *limits.keys())
+
+
+# DuckDB statements stating each result over the insert tables, for the tests.
+
+
+def _money_sql(col: str, precision: int) -> str:
+    return f"TRY_CAST(ROUND(TRY_CAST(printf('%.14e', {col}) AS DECIMAL(38,18)), 2) AS DECIMAL({precision},2))"
+
+
+_DATE_SQL = (
+    "CASE WHEN regexp_full_match(regexp_replace(sale_date, '^\\s+|\\s+$', '', 'g'), '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "THEN CAST(TRY_STRPTIME(regexp_replace(sale_date, '^\\s+|\\s+$', '', 'g'), '%Y-%m-%d') AS DATE) END"
+)
+_INT_SQL = "CASE WHEN {c} BETWEEN -2147483648 AND 2147483647 THEN CAST({c} AS INTEGER) END"
+
+COERCE_SALE_INSERTS_SQL = f"""
+WITH x AS (
+  SELECT batch_id, line_no, received_at, sale_date AS raw_date, quantity AS raw_quantity,
+         discount AS raw_discount, delivery_cost AS raw_cost,
+         {_DATE_SQL} AS sale_date, client_id, product_id, {_INT_SQL.format(c='quantity')} AS quantity,
+         {_money_sql('discount', 5)} AS discount, payment_method, delivery_needed,
+         {_money_sql('delivery_cost', 10)} AS delivery_cost
+  FROM sale_inserts)
+SELECT batch_id, line_no, received_at, sale_date, client_id, product_id, quantity, discount, payment_method,
+       delivery_needed, delivery_cost,
+       list_sort(list_filter([
+         CASE WHEN raw_cost IS NOT NULL AND delivery_cost IS NULL THEN 'delivery_cost' END,
+         CASE WHEN raw_discount IS NOT NULL AND discount IS NULL THEN 'discount' END,
+         CASE WHEN raw_quantity IS NOT NULL AND quantity IS NULL THEN 'quantity' END,
+         CASE WHEN raw_date IS NOT NULL AND sale_date IS NULL THEN 'sale_date' END], lambda v: v IS NOT NULL))
+         AS coercion_failures
+FROM x
+"""
+
+COERCE_PRODUCT_INSERTS_SQL = f"""
+WITH x AS (
+  SELECT batch_id, line_no, received_at, product_name, price AS raw_price, stock_quantity AS raw_stock,
+         {_money_sql('price', 10)} AS price, {_INT_SQL.format(c='stock_quantity')} AS stock_quantity
+  FROM product_inserts)
+SELECT batch_id, line_no, received_at, product_name, price, stock_quantity,
+       list_sort(list_filter([
+         CASE WHEN raw_price IS NOT NULL AND price IS NULL THEN 'price' END,
+         CASE WHEN raw_stock IS NOT NULL AND stock_quantity IS NULL THEN 'stock_quantity' END],
+         lambda v: v IS NOT NULL)) AS coercion_failures
+FROM x
+"""
+
+DROP_REPLAYED_INSERT_LINES_SQL = """
+SELECT *, COUNT(*) AS copies FROM sale_inserts GROUP BY ALL
+"""
+
+DETECT_RESENT_BATCHES_SQL = """
+WITH l AS (SELECT DISTINCT * FROM sale_inserts),
+b AS (SELECT batch_id, MIN(received_at) AS r, COUNT(*) AS lines,
+             string_agg(CAST(to_json(struct_pack(line_no := line_no, sale_date := sale_date, client_id := client_id,
+                 product_id := product_id, quantity := quantity, discount := discount,
+                 payment_method := payment_method, delivery_needed := delivery_needed,
+                 delivery_cost := delivery_cost)) AS VARCHAR), '|' ORDER BY line_no) AS content
+      FROM l GROUP BY batch_id),
+f AS (SELECT batch_id, lines, FIRST_VALUE(batch_id) OVER (PARTITION BY content ORDER BY r, batch_id) AS first
+      FROM b)
+SELECT batch_id, first AS original_batch_id, lines FROM f WHERE batch_id <> first
+"""
+
+ASSIGN_SALE_IDS_SQL = """
+SELECT (SELECT MAX(sale_id) FROM store_sales)
+         + ROW_NUMBER() OVER (ORDER BY received_at, batch_id, line_no) AS sale_id,
+       batch_id, line_no, received_at
+FROM sale_inserts
+"""
+
+_FIT_SQL = "CASE WHEN length({c}) > {n} AND length(rtrim({c}, ' ')) <= {n} THEN substr({c}, 1, {n}) ELSE {c} END"
+
+APPEND_CLIENT_INSERTS_SQL = (
+    "SELECT (SELECT MAX(client_id) FROM store_clients)"
+    " + ROW_NUMBER() OVER (ORDER BY received_at, batch_id, line_no) AS client_id, batch_id, line_no, "
+    + ", ".join(f"{_FIT_SQL.format(c=c, n=n)} AS {c}" for c, n in S.TEXT_LIMITS[S.CLIENTS].items())
+    + " FROM client_inserts"
+)
