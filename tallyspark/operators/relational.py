@@ -91,9 +91,43 @@ def conditional_sum(
 # Sorts and limits
 
 
-def sort_by_text(df: DataFrame, col: str, *then: str, collation: str = "UNICODE") -> DataFrame:
-    """Ascending in a linguistic collation (NULLs last), then by tie-breakers."""
-    return df.orderBy(F.collate(F.col(col), collation).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in then])
+def text_order(values: DataFrame, col: str, collation: str = "UNICODE") -> DataFrame:
+    """(col, _order): a long that orders the distinct values of ``col`` as the collation does.
+
+    Linguistic comparisons are costly, so only the distinct values are sorted
+    with them: collation-equal values form one class, the classes are range
+    partitioned and sorted, and each class's position
+    (``monotonically_increasing_id`` grows with partition and position) is its
+    order.  Rows are then sorted by a plain long.
+    """
+    keyed = values.select(col).filter(F.col(col).isNotNull()).distinct().select(
+        col, F.collate(F.col(col), collation).alias("_class")
+    )
+    parts = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    classes = (
+        keyed.select("_class")
+        .distinct()
+        .repartitionByRange(parts, "_class")
+        .sortWithinPartitions("_class")
+        .withColumn("_order", F.monotonically_increasing_id())
+    )
+    return keyed.join(classes, "_class").select(col, "_order")
+
+
+def sort_by_text(
+    df: DataFrame, col: str, *then: str, collation: str = "UNICODE", values: DataFrame | None = None
+) -> DataFrame:
+    """Ascending in a linguistic collation (NULLs last), then by tie-breakers.
+
+    ``values`` (default ``df``) supplies the distinct texts to rank, e.g. the
+    dimension the column comes from, so the sorted rows are not computed twice.
+    """
+    order = text_order(values if values is not None else df, col, collation)
+    return (
+        df.join(order, col, "left")
+        .orderBy(F.col("_order").asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in then])
+        .drop("_order")
+    )
 
 
 def sort_ascending(df: DataFrame, col: str, *then: str) -> DataFrame:

@@ -72,7 +72,7 @@ def cash_sales(store: Store) -> DataFrame:
     """Cash sales with client and product names, ordered by client name (Unicode collation)."""
     t = store.distinct()
     lines = _sale_lines(filter_payment_method(t.sales, CASH), t)
-    return sort_by_text(lines, "company_name", "sale_id", "product_name")
+    return sort_by_text(lines, "company_name", "sale_id", "product_name", values=t.clients)
 
 
 def delivery_sales(store: Store) -> DataFrame:
