@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyspark import schema as S
 from tallyspark.plans import analytics, approx, catalog, checks, inserts, loading, reports
 from tallyspark.session import new_work_folder
+from tallyspark.streaming import ingest
+from tallyspark.streaming.ingest import LineSource
 from tallyspark.sources.store import read_store, read_table
 from tallyspark.sources.warehouse import Warehouse, overlay_warehouse
 
@@ -203,3 +205,49 @@ def export_store_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_named_report(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.run_named_report(read_store(spark, folder), "client_purchases", client_id=1)
+
+
+# Streams over the arriving sale lines (run to the end of the available input)
+
+
+def _sale_line_source(folder: str) -> LineSource:
+    return LineSource(folder, pattern=f"{S.SALE_INSERTS}.parquet")
+
+
+def _stream_folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    root = new_work_folder(spark, purpose)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def stream_dedup_sale_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.dedup_sale_lines(spark, _sale_line_source(folder), *_stream_folders(spark, "stream-dedup"))
+
+
+def stream_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.late_arrivals(spark, _sale_line_source(folder), *_stream_folders(spark, "stream-late"))
+
+
+def stream_daily_totals_late_aware(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.daily_totals_late_aware(spark, _sale_line_source(folder), *_stream_folders(spark, "stream-daily"))
+
+
+def stream_hourly_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.hourly_arrivals(spark, _sale_line_source(folder), *_stream_folders(spark, "stream-hourly"))
+
+
+def stream_client_purchase_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.client_purchase_counts(
+        spark, _sale_line_source(folder), *_stream_folders(spark, "stream-client-counts")
+    )
+
+
+def stream_payment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.payment_summary(
+        spark, _sale_line_source(folder), read_store(spark, folder), *_stream_folders(spark, "stream-payments")
+    )
+
+
+def restartable_sale_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    warehouse = _warehouse(spark, folder, "stream-ingest")
+    checkpoint = new_work_folder(spark, "stream-ingest-checkpoint")
+    return ingest.ingest_sales(spark, _sale_line_source(folder), warehouse, checkpoint)

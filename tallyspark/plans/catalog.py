@@ -217,3 +217,7 @@ def export_database(spark: SparkSession, db: str, out_root: str, relations=EXPOR
     return spark.createDataFrame(
         manifest, "table_name string, ordinal int, column_name string, data_type string, row_count bigint"
     )
+
+
+# DuckDB statement stating what scanning the stored sales returns, for the tests.
+SCAN_RELATION_SQL = "SELECT * FROM store_sales"
