@@ -126,7 +126,7 @@ def sort_by_text(
     return (
         df.join(order, col, "left")
         .orderBy(F.col("_order").asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in then])
-        .drop("_order")
+        .select(*df.columns)
     )
 
 
