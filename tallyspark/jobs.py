@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark import schema as S
-from tallyspark.plans import analytics, approx, catalog, checks, inserts, loading, reports
+from tallyspark.plans import analytics, approx, catalog, checks, inserts, learning, loading, reports
 from tallyspark.session import new_work_folder
 from tallyspark.streaming import ingest
 from tallyspark.streaming.ingest import LineSource
@@ -63,7 +63,7 @@ def payment_summary(spark: SparkSession, folder: str) -> DataFrame:
 # Data quality
 
 
-def _checks_job(check):
+def _store_job(check):
     def run(spark: SparkSession, folder: str) -> DataFrame:
         return check(read_store(spark, folder))
 
@@ -71,47 +71,47 @@ def _checks_job(check):
     return run
 
 
-check_required_fields = _checks_job(checks.check_required_fields)
-check_domains = _checks_job(checks.check_domains)
-check_phone_pattern = _checks_job(checks.check_phone_pattern)
-check_lower_bounds = _checks_job(checks.check_lower_bounds)
-check_discount_range = _checks_job(checks.check_discount_range)
-check_text_lengths = _checks_job(checks.check_text_lengths)
-check_primary_keys = _checks_job(checks.check_primary_keys)
-check_foreign_keys = _checks_job(checks.check_foreign_keys)
-validate_clients = _checks_job(checks.validate_clients)
-validate_products = _checks_job(checks.validate_products)
-validate_sales = _checks_job(checks.validate_sales)
-data_quality_scorecard = _checks_job(checks.data_quality_scorecard)
+check_required_fields = _store_job(checks.check_required_fields)
+check_domains = _store_job(checks.check_domains)
+check_phone_pattern = _store_job(checks.check_phone_pattern)
+check_lower_bounds = _store_job(checks.check_lower_bounds)
+check_discount_range = _store_job(checks.check_discount_range)
+check_text_lengths = _store_job(checks.check_text_lengths)
+check_primary_keys = _store_job(checks.check_primary_keys)
+check_foreign_keys = _store_job(checks.check_foreign_keys)
+validate_clients = _store_job(checks.validate_clients)
+validate_products = _store_job(checks.validate_products)
+validate_sales = _store_job(checks.validate_sales)
+data_quality_scorecard = _store_job(checks.data_quality_scorecard)
 
 # Analytics
 
-daily_sales_totals = _checks_job(analytics.daily_sales_totals)
-monthly_client_spend = _checks_job(analytics.monthly_client_spend)
-product_sales_ranking = _checks_job(analytics.product_sales_ranking)
-top_clients_by_net_spend = _checks_job(analytics.top_clients_by_net_spend)
-top_products_per_client = _checks_job(analytics.top_products_per_client)
-client_kind_summary = _checks_job(analytics.client_kind_summary)
-delivery_cost_by_client = _checks_job(analytics.delivery_cost_by_client)
-stock_shortfall = _checks_job(analytics.stock_shortfall)
-idle_clients = _checks_job(analytics.idle_clients)
-duplicate_company_names = _checks_job(analytics.duplicate_company_names)
-discount_impact_by_month = _checks_job(analytics.discount_impact_by_month)
-payment_mix_by_product = _checks_job(analytics.payment_mix_by_product)
-first_and_last_purchase = _checks_job(analytics.first_and_last_purchase)
-repeat_purchase_intervals = _checks_job(analytics.repeat_purchase_intervals)
-running_client_spend = _checks_job(analytics.running_client_spend)
-client_rfm_scores = _checks_job(analytics.client_rfm_scores)
-sales_cube_kind_payment_delivery = _checks_job(analytics.sales_cube_kind_payment_delivery)
-product_copurchase_pairs = _checks_job(analytics.product_copurchase_pairs)
-client_identity_clusters = _checks_job(analytics.client_identity_clusters)
+daily_sales_totals = _store_job(analytics.daily_sales_totals)
+monthly_client_spend = _store_job(analytics.monthly_client_spend)
+product_sales_ranking = _store_job(analytics.product_sales_ranking)
+top_clients_by_net_spend = _store_job(analytics.top_clients_by_net_spend)
+top_products_per_client = _store_job(analytics.top_products_per_client)
+client_kind_summary = _store_job(analytics.client_kind_summary)
+delivery_cost_by_client = _store_job(analytics.delivery_cost_by_client)
+stock_shortfall = _store_job(analytics.stock_shortfall)
+idle_clients = _store_job(analytics.idle_clients)
+duplicate_company_names = _store_job(analytics.duplicate_company_names)
+discount_impact_by_month = _store_job(analytics.discount_impact_by_month)
+payment_mix_by_product = _store_job(analytics.payment_mix_by_product)
+first_and_last_purchase = _store_job(analytics.first_and_last_purchase)
+repeat_purchase_intervals = _store_job(analytics.repeat_purchase_intervals)
+running_client_spend = _store_job(analytics.running_client_spend)
+client_rfm_scores = _store_job(analytics.client_rfm_scores)
+sales_cube_kind_payment_delivery = _store_job(analytics.sales_cube_kind_payment_delivery)
+product_copurchase_pairs = _store_job(analytics.product_copurchase_pairs)
+client_identity_clusters = _store_job(analytics.client_identity_clusters)
 
 # Approximate aggregates
 
-approx_distinct_buyers_per_product = _checks_job(approx.approx_distinct_buyers_per_product)
-approx_daily_distinct_clients = _checks_job(approx.approx_daily_distinct_clients)
-approx_net_amount_quantiles_by_month = _checks_job(approx.approx_net_amount_quantiles_by_month)
-approx_top_clients_by_sales = _checks_job(approx.approx_top_clients_by_sales)
+approx_distinct_buyers_per_product = _store_job(approx.approx_distinct_buyers_per_product)
+approx_daily_distinct_clients = _store_job(approx.approx_daily_distinct_clients)
+approx_net_amount_quantiles_by_month = _store_job(approx.approx_net_amount_quantiles_by_month)
+approx_top_clients_by_sales = _store_job(approx.approx_top_clients_by_sales)
 
 # Insert batches
 
@@ -251,3 +251,11 @@ def restartable_sale_stream_ingest(spark: SparkSession, folder: str) -> DataFram
     warehouse = _warehouse(spark, folder, "stream-ingest")
     checkpoint = new_work_folder(spark, "stream-ingest-checkpoint")
     return ingest.ingest_sales(spark, _sale_line_source(folder), warehouse, checkpoint)
+
+
+# Models
+
+client_segments = _store_job(learning.client_segments)
+payment_method_classifier = _store_job(learning.payment_method_classifier)
+daily_revenue_forecast = _store_job(learning.daily_revenue_forecast)
+product_recommendations = _store_job(learning.product_recommendations)
