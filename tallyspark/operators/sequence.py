@@ -45,16 +45,28 @@ def _ranged_checkpoint(df: DataFrame, sort_cols: list[Column]) -> DataFrame:
     return ranged.checkpoint(eager=True)
 
 
-def _partition_offsets(counts: list) -> Column:
-    """Literal lookup of rows before each partition, from (partition, rows) pairs."""
-    before, running = {}, 0
-    for pid, rows in sorted(counts):
-        before[pid] = running
-        running += rows
-    if not before:
+def _partition_offsets(counts: list, group: Column | None = None) -> Column:
+    """Literal lookup of rows before each partition, from (partition, rows) or (partition, group, rows).
+
+    The lookup has one entry per partition (and group present in it), a size
+    bounded by the partition count, not by the data.
+    """
+    running: dict = {}
+    entries = []
+    for row in sorted(counts, key=lambda r: r[0]):
+        pid, key, rows = (row[0], None, row[1]) if group is None else row
+        entries.append((pid, key, running.get(key, 0)))
+        running[key] = running.get(key, 0) + rows
+    if not entries:
         return F.lit(0).cast("bigint")
-    lookup = F.create_map(*[x for pid, b in before.items() for x in (F.lit(pid), F.lit(b).cast("bigint"))])
-    return F.coalesce(lookup[F.shiftright("_rowid", _POSITION_BITS)], F.lit(0).cast("bigint"))
+    pid = F.shiftright("_rowid", _POSITION_BITS)
+    if group is None:
+        lookup = F.create_map(*[x for p, _, b in entries for x in (F.lit(p), F.lit(b).cast("bigint"))])
+        return F.coalesce(lookup[pid], F.lit(0).cast("bigint"))
+    keyed = F.create_map(
+        *[x for p, k, b in entries for x in (F.concat_ws("|", F.lit(p), F.lit(str(k))), F.lit(b).cast("bigint"))]
+    )
+    return F.coalesce(keyed[F.concat_ws("|", pid.cast("string"), group.cast("string"))], F.lit(0).cast("bigint"))
 
 
 def number_rows(
@@ -97,21 +109,28 @@ def number_rows(
     return joined.drop("_rowid", "_pid")
 
 
-def rows_strictly_before(df: DataFrame, value: str, weight: str | None = None, name: str = "before") -> DataFrame:
-    """For each distinct ``value``: total weight (or row count) of rows with a smaller value.
+def rows_strictly_before(
+    df: DataFrame, value: str, weight: str | None = None, name: str = "before", partition_by: str | None = None
+) -> DataFrame:
+    """For each distinct ``value`` (per group): total weight (or row count) of rows with a smaller value.
 
     Equal values always share a range partition, so ties get the same count.
-    Returns one row per distinct non-NULL value with columns ``value`` and ``name``.
+    Several groups (e.g. several metrics stacked in one column) are ranked in
+    one pass.  Returns one row per distinct non-NULL (group,) value.
     """
     w = F.col(weight) if weight else F.lit(1)
-    hist = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.sum(w).cast("bigint").alias("_w"))
-    ranged = _ranged_checkpoint(hist, [F.col(value).asc()])
+    keys = [partition_by] if partition_by else []
+    hist = (
+        df.filter(F.col(value).isNotNull())
+        .groupBy(*keys, value)
+        .agg(F.sum(w).cast("bigint").alias("_w"))
+    )
+    ranked = _ranged_checkpoint(hist, [*[F.col(k).asc() for k in keys], F.col(value).asc()])
     pid = F.shiftright("_rowid", _POSITION_BITS)
-    totals = ranged.groupBy(pid.alias("_pid")).agg(F.sum("_w")).collect()
-    within = Window.partitionBy(pid).orderBy("_rowid").rowsBetween(Window.unboundedPreceding, -1)
-    return ranged.select(
-        value,
-        (_partition_offsets([(r[0], r[1]) for r in totals]) + F.coalesce(F.sum("_w").over(within), F.lit(0))).alias(
-            name
-        ),
+    totals = ranked.groupBy(pid.alias("_pid"), *keys).agg(F.sum("_w")).collect()
+    group = F.col(partition_by) if partition_by else None
+    within = Window.partitionBy(pid, *keys).orderBy("_rowid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = _partition_offsets([tuple(r) for r in totals], group)
+    return ranked.select(
+        *keys, value, (offsets + F.coalesce(F.sum("_w").over(within), F.lit(0))).alias(name)
     )

@@ -301,12 +301,21 @@ def client_rfm_scores(store: Store) -> DataFrame:
         .checkpoint(eager=True)
     )
     n = per_client.count()
+    metrics = {"r_score": "_neg_recency", "f_score": "frequency", "m_score": "monetary"}
+    stacked = reduce(
+        lambda a, b: a.unionByName(b),
+        [
+            per_client.select(F.lit(score).alias("_metric"), F.col(col).cast("decimal(38,2)").alias("_value"))
+            for score, col in metrics.items()
+        ],
+    )
+    below = rows_strictly_before(stacked, "_value", name="_b", partition_by="_metric")
     scored = per_client
-    for value, score in (("_neg_recency", "r_score"), ("frequency", "f_score"), ("monetary", "m_score")):
-        below = rows_strictly_before(per_client.select(value), value, name="_b")
-        scored = scored.join(below, value, "left").withColumn(
+    for score, col in metrics.items():
+        b = below.filter(F.col("_metric") == score).select(F.col("_value"), "_b")
+        scored = scored.join(b, F.col(col).cast("decimal(38,2)") == b["_value"], "left").withColumn(
             score, (F.lit(1) + F.floor(F.lit(5) * F.col("_b") / F.lit(n))).cast("int")
-        ).drop("_b")
+        ).drop("_value", "_b")
     return scored.select("client_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
 
 
