@@ -221,3 +221,61 @@ def export_database(spark: SparkSession, db: str, out_root: str, relations=EXPOR
 
 # DuckDB statement stating what scanning the stored sales returns, for the tests.
 SCAN_RELATION_SQL = "SELECT * FROM store_sales"
+
+
+def _count_sql(name: str, sql: str, label: str) -> str:
+    return f"SELECT '{name}' AS {label}, COUNT(*) AS row_count FROM ({sql})"
+
+
+def _oracle_statements() -> dict[str, str]:
+    views = {
+        "cash_sales_view": reports.CASH_SALES_SQL,
+        "delivery_sales_view": reports.DELIVERY_SALES_SQL,
+        "count_client_purchases_view": reports.CLIENT_PURCHASE_COUNTS_SQL,
+    }
+    functions = {
+        "calculate_total_and_discounted_amount": reports.CLIENT_TOTALS_SQL,
+        "get_client_purchases": reports.CLIENT_PURCHASES_SQL,
+        "calculate_payment_sum": reports.PAYMENT_SUMMARY_SQL,
+    }
+    relations = {
+        S.CLIENTS: ("SELECT * FROM store_clients", S.CLIENTS_SCHEMA.fields),
+        S.PRODUCTS: ("SELECT * FROM store_products", S.PRODUCTS_SCHEMA.fields),
+        S.SALES: ("SELECT * FROM store_sales", S.SALES_SCHEMA.fields),
+    }
+    report_types = {
+        "cash_sales": reports.CASH_SALES_SQL,
+        "delivery_sales": reports.DELIVERY_SALES_SQL,
+        "client_purchase_counts": reports.CLIENT_PURCHASE_COUNTS_SQL,
+    }
+    sale_line_types = [
+        ("sale_id", "bigint"), ("sale_date", "date"), ("company_name", "string"), ("product_name", "string"),
+        ("quantity", "int"), ("discount", "decimal(5,2)"), ("payment_method", "string"),
+        ("delivery_needed", "boolean"), ("delivery_cost", "decimal(10,2)"), ("total_amount", "decimal(38,2)"),
+    ]
+    count_types = [("client_id", "bigint"), ("company_name", "string"), ("purchase_count", "bigint")]
+    manifest = []
+    for name, (sql, fields) in relations.items():
+        for i, f in enumerate(fields, start=1):
+            manifest.append(
+                f"SELECT '{name}' AS table_name, {i} AS ordinal, '{f.name}' AS column_name, "
+                f"'{f.dataType.simpleString()}' AS data_type, (SELECT COUNT(*) FROM ({sql})) AS row_count"
+            )
+    for name, sql in report_types.items():
+        for i, (col, typ) in enumerate(count_types if name == "client_purchase_counts" else sale_line_types, start=1):
+            manifest.append(
+                f"SELECT '{name}', {i}, '{col}', '{typ}', (SELECT COUNT(*) FROM ({sql}))"
+            )
+    return {
+        "register_report_views": " UNION ALL ".join(_count_sql(n, q, "view_name") for n, q in views.items()),
+        "register_report_functions": " UNION ALL ".join(
+            _count_sql(n, q, "function_name") for n, q in functions.items()
+        ),
+        "export_store_snapshot": " UNION ALL ".join(manifest),
+    }
+
+
+# DuckDB statements stating the registration counts and the export manifest, for the tests.
+REGISTER_REPORT_VIEWS_SQL = _oracle_statements()["register_report_views"]
+REGISTER_REPORT_FUNCTIONS_SQL = _oracle_statements()["register_report_functions"]
+EXPORT_STORE_SNAPSHOT_SQL = _oracle_statements()["export_store_snapshot"]
