@@ -164,6 +164,10 @@ def load_sales_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return loading.load_sales_with_quarantine(spark, warehouse, read_table(spark, folder, S.SALE_INSERTS))
 
 
+def quarantine_reasons_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return loading.quarantine_reasons_by_batch(read_table(spark, folder, S.SALE_INSERTS), read_store(spark, folder))
+
+
 def refresh_payment_summary(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = _warehouse(spark, folder, "summary-refresh")
     summary_root = new_work_folder(spark, "payment-summary")

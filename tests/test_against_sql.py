@@ -2,7 +2,8 @@
 
 import pytest
 
-from tallyspark.plans import analytics, checks, inserts, reports
+from tallyspark import jobs
+from tallyspark.plans import analytics, catalog, checks, inserts, loading, reports
 from tallyspark.sources.store import read_store, read_table
 
 from .oracle import differences, duck
@@ -79,3 +80,26 @@ def test_line_plan(spark, folder, name):
     plan, sql = LINE_PLANS[name]
     only_spark, only_sql = differences(plan(spark, folder), duck(folder), sql)
     assert not only_spark and not only_sql, (only_spark, only_sql)
+
+
+JOBS = {
+    "load_store_batches": (jobs.load_store_batches, loading.LOAD_STORE_BATCHES_SQL),
+    "load_sales_with_quarantine": (jobs.load_sales_with_quarantine, loading.LOAD_SALES_WITH_QUARANTINE_SQL),
+    "quarantine_reasons_by_batch": (jobs.quarantine_reasons_by_batch, loading.QUARANTINE_REASONS_BY_BATCH_SQL),
+    "refresh_payment_summary": (jobs.refresh_payment_summary, loading.REFRESH_PAYMENT_SUMMARY_SQL),
+    "cascade_delete_requests": (jobs.cascade_delete_requests, loading.CASCADE_DELETE_REQUESTS_SQL),
+    "append_client_inserts": (jobs.append_client_inserts, inserts.APPEND_CLIENT_INSERTS_SQL),
+    "register_report_views": (jobs.register_report_views, catalog.REGISTER_REPORT_VIEWS_SQL),
+    "register_report_functions": (jobs.register_report_functions, catalog.REGISTER_REPORT_FUNCTIONS_SQL),
+    "export_store_snapshot": (jobs.export_store_snapshot, catalog.EXPORT_STORE_SNAPSHOT_SQL),
+    "scan_relation": (jobs.scan_relation, catalog.SCAN_RELATION_SQL),
+    "stream_payment_summary": (jobs.stream_payment_summary, loading.STREAM_PAYMENT_SUMMARY_SQL),
+    "restartable_sale_stream_ingest": (jobs.restartable_sale_stream_ingest, loading.LOAD_SALES_WITH_QUARANTINE_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job(spark, folder, name):
+    job, sql = JOBS[name]
+    only_spark, only_sql = differences(job(spark, folder), duck(folder), sql)
+    assert not only_spark and not only_sql, (only_spark, only_sql)
