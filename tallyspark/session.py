@@ -34,12 +34,15 @@ def build_session(app_name: str = "tallyspark", master: str | None = None, conf:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
+    """The cluster's shared checkpoint folder, as configured on the session.
+
+    When ``spark.checkpoint.dir`` is unset, a ``_checkpoints`` folder under the
+    session's warehouse directory (the shared location of managed tables) is
+    set and used instead.
+    """
     folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at storage every executor can reach"
-        )
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
