@@ -123,11 +123,16 @@ ORDER BY k.client_id""",
 
 def call_table_function(spark: SparkSession, db: str, name: str, client_id: int | None = None) -> DataFrame:
     """Call a registered report function with its argument bound as a value."""
-    spark.catalog.setCurrentDatabase(_checked_name(db))
     name = _checked_name(name)
-    if client_id is None:
-        return spark.sql(f"SELECT * FROM {name}()")
-    return spark.sql(f"SELECT * FROM {name}(:client_id)", args={"client_id": _client_id(client_id)})
+    args = {} if client_id is None else {"client_id": _client_id(client_id)}
+    call = f"SELECT * FROM {name}()" if client_id is None else f"SELECT * FROM {name}(:client_id)"
+    # Table functions are called unqualified: resolve in ``db``, then restore the session's database.
+    previous = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(_checked_name(db))
+    try:
+        return spark.sql(call, args=args)
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
 
 
 def register_report_functions(spark: SparkSession, db: str, client_id: int = 1) -> DataFrame:
@@ -181,16 +186,16 @@ def scan_relation(spark: SparkSession, name: str, store: Store | None = None) ->
     """Every row of a stored table or registered view named at run time, unchanged.
 
     ``name`` may be qualified by a database; it is resolved through the
-    catalog, never spliced into SQL.  Stored tables of ``store`` are found
-    by name when the catalog does not hold them.
+    catalog, never spliced into SQL.  An unqualified stored-table name is
+    read from ``store`` when one is given.
     """
     parts = name.split(".")
     for part in parts:
         _checked_name(part)
-    if spark.catalog.tableExists(name):
-        return spark.table(name)
     if store is not None and len(parts) == 1 and name in S.STORED_TABLES:
         return store.table(name)
+    if spark.catalog.tableExists(name):
+        return spark.table(name)
     raise KeyError(f"no such relation: {name!r}")
 
 

@@ -148,3 +148,10 @@ def test_overlay_reads_snapshot_and_appends(spark, data_dir, scratch):
     ids = sorted(r.client_id for r in appended.collect())
     top = spark.read.parquet(f"{data_dir}/sf0.001/store_clients.parquet").agg(F.max("client_id")).collect()[0][0]
     assert ids == list(range(top + 1, top + 1 + len(ids)))
+
+
+def test_calling_a_function_keeps_the_current_database(spark, seeded_warehouse):
+    seeded_warehouse.register(spark, "keepdb")
+    before = spark.catalog.currentDatabase()
+    catalog.register_report_functions(spark, "keepdb")
+    assert spark.catalog.currentDatabase() == before
