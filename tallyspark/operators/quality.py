@@ -208,8 +208,17 @@ def with_copies(df: DataFrame) -> DataFrame:
 
 
 def key_reuse(rows: DataFrame, key: str) -> DataFrame:
-    """Per id: true when the id is on more than one stored row (repeats included)."""
-    return rows.groupBy(key).agg((F.sum("copies") > 1).alias("_pk_broken"))
+    """Ids on more than one stored row (repeats included), flagged ``_pk_broken``.
+
+    Only the reused ids are kept, so joining them back is a join with a set that
+    is usually small; Spark broadcasts it when its measured size allows.
+    """
+    return (
+        rows.groupBy(key)
+        .agg(F.sum("copies").alias("_rows"))
+        .filter(F.col("_rows") > 1)
+        .select(key, F.lit(True).alias("_pk_broken"))
+    )
 
 
 def reference_flags(rows: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
