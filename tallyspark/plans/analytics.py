@@ -37,6 +37,10 @@ def priced_sales(sales: DataFrame, products: DataFrame, how: str = "inner") -> D
     return sales.distinct().join(price_per_product(products), "product_id", how)
 
 
+def _union(frames: list[DataFrame]) -> DataFrame:
+    return reduce(lambda x, y: x.unionByName(y), frames)
+
+
 def _month(col: str = "sale_date") -> Column:
     return F.trunc(F.col(col), "month").alias("month")
 
@@ -302,8 +306,7 @@ def client_rfm_scores(store: Store) -> DataFrame:
     )
     n = per_client.count()
     metrics = {"r_score": "_neg_recency", "f_score": "frequency", "m_score": "monetary"}
-    stacked = reduce(
-        lambda a, b: a.unionByName(b),
+    stacked = _union(
         [
             per_client.select(F.lit(score).alias("_metric"), F.col(col).cast("decimal(38,2)").alias("_value"))
             for score, col in metrics.items()
@@ -403,10 +406,6 @@ def client_identity_clusters(store: Store) -> DataFrame:
     )
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda x, y: x.unionByName(y), frames)
-
-
 # DuckDB statements stating each result over the stored tables, for the tests.
 # Each sale is priced by a correlated sum over its product rows, independent of
 # the collapsed-price join the Spark plans use.

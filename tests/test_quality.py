@@ -8,7 +8,6 @@ import pytest
 from tallyspark import schema as S
 from tallyspark.operators import quality as Q
 from tallyspark.plans import checks
-from tallyspark.sources.store import Store
 
 from .conftest import SEED_CLIENTS, SEED_PRODUCTS, SEED_SALES, make_store
 
