@@ -125,8 +125,12 @@ def assign_ids(lines: DataFrame, key: str, start: int) -> DataFrame:
 
 
 def assign_sale_ids(sale_inserts: DataFrame, sales: DataFrame) -> DataFrame:
-    """Every sale insert line with a sale id continuing the stored sequence."""
-    numbered = assign_ids(sale_inserts, "sale_id", next_id(sales, "sale_id"))
+    """Every sale insert line with a sale id continuing the stored sequence.
+
+    Copies of a line agree on every reported column, so only the insertion
+    order columns are numbered (and checkpointed), not whole lines.
+    """
+    numbered = assign_ids(sale_inserts.select(*INSERTION_ORDER), "sale_id", next_id(sales, "sale_id"))
     return numbered.select("sale_id", "batch_id", "line_no", "received_at")
 
 
