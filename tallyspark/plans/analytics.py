@@ -362,17 +362,22 @@ def sales_cube_kind_payment_delivery(store: Store) -> DataFrame:
     )
 
 
+def basket_items(store: Store) -> DataFrame:
+    """Distinct (client, day, product) with all three known: the products of each basket."""
+    return (
+        store.sales.select("client_id", "sale_date", "product_id")
+        .filter(F.col("client_id").isNotNull() & F.col("sale_date").isNotNull() & F.col("product_id").isNotNull())
+        .distinct()
+    )
+
+
 def product_copurchase_pairs(store: Store, min_baskets: int = 5) -> DataFrame:
     """Product pairs bought by one client on one day in at least ``min_baskets`` baskets.
 
     A pair can only reach the threshold if both products do, so products in
     fewer baskets are dropped before the basket self-join.
     """
-    items = (
-        store.sales.select("client_id", "sale_date", "product_id")
-        .filter(F.col("client_id").isNotNull() & F.col("sale_date").isNotNull() & F.col("product_id").isNotNull())
-        .distinct()
-    )
+    items = basket_items(store)
     frequent = items.groupBy("product_id").count().filter(F.col("count") >= min_baskets).select("product_id")
     kept = items.join(frequent, "product_id", "left_semi")
     a = kept.select("client_id", "sale_date", F.col("product_id").alias("product_a"))
