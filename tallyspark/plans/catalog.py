@@ -48,10 +48,24 @@ def report_view_statements(db: str) -> dict[str, str]:
                s.payment_method, s.delivery_needed, s.delivery_cost,
                CAST(ROUND({_money_sql(True)}, 2) AS DECIMAL(38,2)) AS total_amount
         FROM {s} s JOIN {c} c ON s.client_id = c.client_id JOIN {p} p ON s.product_id = p.product_id"""
+    # Distinct client names ranked in the Unicode collation (range partitioned,
+    # sorted within partitions, position as order), so rows sort by a long.
+    name_order = f"""
+        SELECT k.company_name, o._order
+        FROM (SELECT DISTINCT company_name, collate(company_name, 'UNICODE') AS _class
+              FROM {c} WHERE company_name IS NOT NULL) k
+        JOIN (SELECT _class, monotonically_increasing_id() AS _order
+              FROM (SELECT _class
+                    FROM (SELECT /*+ REPARTITION_BY_RANGE(_class) */ DISTINCT collate(company_name, 'UNICODE') AS _class
+                          FROM {c} WHERE company_name IS NOT NULL)
+                    SORT BY _class)) o
+        ON k._class = o._class"""
     views = {
-        "cash_sales": f"""{lines}
-        WHERE s.payment_method = '{S.CASH}'
-        ORDER BY collate(c.company_name, 'UNICODE') ASC NULLS LAST, s.sale_id, p.product_name""",
+        "cash_sales": f"""
+        SELECT l.* FROM ({lines}
+        WHERE s.payment_method = '{S.CASH}') l
+        LEFT JOIN ({name_order}) n ON l.company_name = n.company_name
+        ORDER BY n._order ASC NULLS LAST, l.sale_id, l.product_name""",
         "delivery_sales": f"{lines}\n        WHERE s.delivery_needed",
         "client_purchase_counts": f"""
         SELECT k.client_id, k.company_name, COUNT(s.sale_id) AS purchase_count
