@@ -4,6 +4,7 @@ import pytest
 
 from tallyspark import jobs
 from tallyspark.plans import analytics, catalog, checks, inserts, loading, reports
+from tallyspark.streaming import ingest
 from tallyspark.sources.store import read_store, read_table
 
 from .oracle import differences, duck
@@ -95,6 +96,11 @@ JOBS = {
     "scan_relation": (jobs.scan_relation, catalog.SCAN_RELATION_SQL),
     "stream_payment_summary": (jobs.stream_payment_summary, loading.STREAM_PAYMENT_SUMMARY_SQL),
     "restartable_sale_stream_ingest": (jobs.restartable_sale_stream_ingest, loading.LOAD_SALES_WITH_QUARANTINE_SQL),
+    "stream_dedup_sale_lines": (jobs.stream_dedup_sale_lines, ingest.STREAM_DEDUP_SALE_LINES_SQL),
+    "stream_late_arrivals": (jobs.stream_late_arrivals, ingest.STREAM_LATE_ARRIVALS_SQL),
+    "stream_daily_totals_late_aware": (jobs.stream_daily_totals_late_aware, ingest.STREAM_DAILY_TOTALS_LATE_AWARE_SQL),
+    "stream_hourly_arrivals": (jobs.stream_hourly_arrivals, ingest.STREAM_HOURLY_ARRIVALS_SQL),
+    "stream_client_purchase_counts": (jobs.stream_client_purchase_counts, ingest.STREAM_CLIENT_PURCHASE_COUNTS_SQL),
 }
 
 
