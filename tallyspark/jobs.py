@@ -83,6 +83,7 @@ validate_clients = _store_job(checks.validate_clients)
 validate_products = _store_job(checks.validate_products)
 validate_sales = _store_job(checks.validate_sales)
 data_quality_scorecard = _store_job(checks.data_quality_scorecard)
+backdated_sales = _store_job(checks.backdated_sales)
 
 # Analytics
 

@@ -134,3 +134,26 @@ def rows_strictly_before(
     return ranked.select(
         *keys, value, (offsets + F.coalesce(F.sum("_w").over(within), F.lit(0))).alias(name)
     )
+
+
+def max_of_earlier(df: DataFrame, order: str, value: str, name: str = "earlier_max") -> DataFrame:
+    """Add ``name`` = the largest ``value`` over rows whose ``order`` is strictly smaller.
+
+    ``order`` must be unique.  Rows are range partitioned on ``order``; each
+    partition's own maximum is collected (one value per partition) and carried
+    into the later partitions, and a window per partition adds the maximum of
+    the earlier rows inside it.  NULL where no earlier row has a value.
+    """
+    ranged = _ranged_checkpoint(df, [F.col(order).asc()])
+    pid = F.shiftright("_rowid", _POSITION_BITS)
+    maxima = sorted((r[0], r[1]) for r in ranged.groupBy(pid).agg(F.max(value)).collect())
+    carried, running = [], None
+    for part, top in maxima:
+        carried.append((part, running))
+        if top is not None:
+            running = top if running is None else max(running, top)
+    value_type = df.schema[value].dataType
+    before = [x for part, top in carried if top is not None for x in (F.lit(part), F.lit(top).cast(value_type))]
+    from_earlier = F.create_map(*before)[pid] if before else F.lit(None).cast(value_type)
+    within = Window.partitionBy(pid).orderBy("_rowid").rowsBetween(Window.unboundedPreceding, -1)
+    return ranged.withColumn(name, F.greatest(from_earlier, F.max(value).over(within))).drop("_rowid")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyspark import schema as S
 from tallyspark.operators import quality as Q
+from tallyspark.operators.sequence import max_of_earlier
 from tallyspark.sources.store import Store
 
 
@@ -90,6 +91,28 @@ def validate_sales(store: Store) -> DataFrame:
     return Q.validate(store.sales, S.SALES, {"client_id": store.clients, "product_id": store.products})
 
 
+def backdated_sales(store: Store, min_days: int = 8) -> DataFrame:
+    """Stored sales dated ``min_days`` or more before the latest date of any earlier sale id.
+
+    Sale ids follow insertion order, so such a row was entered late (or with a
+    wrong date).  Each sale id counts with the latest date of its rows.
+    """
+    per_id = store.sales.filter(F.col("sale_date").isNotNull()).groupBy("sale_id").agg(
+        F.max("sale_date").alias("_latest")
+    )
+    earlier = max_of_earlier(per_id, "sale_id", "_latest", "previous_max_date")
+    lagged = earlier.select(
+        "sale_id", "previous_max_date", F.datediff("previous_max_date", "_latest").alias("_lag")
+    ).filter(F.col("_lag") >= min_days)
+    rows = store.sales.filter(F.col("sale_date").isNotNull()).select("sale_id", "sale_date").distinct()
+    return rows.join(lagged, "sale_id").select(
+        "sale_id",
+        "sale_date",
+        "previous_max_date",
+        F.datediff("previous_max_date", "sale_date").cast("int").alias("days_back"),
+    )
+
+
 def data_quality_scorecard(store: Store) -> DataFrame:
     """Per table and rule: stored rows breaking it, table size and the share, zeros included."""
     spark = store.sales.sparkSession
@@ -279,3 +302,14 @@ SELECT rules.table_name, rules.rule, CAST(COALESCE(bs.broken_rows, 0) AS BIGINT)
 FROM rules LEFT JOIN bs USING (table_name, rule) JOIN t USING (table_name)
 """
 )
+
+BACKDATED_SALES_SQL = """
+WITH d AS (SELECT sale_id, MAX(sale_date) AS latest FROM store_sales WHERE sale_date IS NOT NULL GROUP BY sale_id),
+p AS (SELECT sale_id, latest,
+             MAX(latest) OVER (ORDER BY sale_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_max_date
+      FROM d)
+SELECT DISTINCT s.sale_id, s.sale_date, p.previous_max_date,
+       CAST(datediff('day', s.sale_date, p.previous_max_date) AS INTEGER) AS days_back
+FROM store_sales s JOIN p ON s.sale_id = p.sale_id
+WHERE s.sale_date IS NOT NULL AND datediff('day', p.latest, p.previous_max_date) >= 8
+"""

@@ -30,6 +30,7 @@ STORE_PLANS = {
     "validate_products": (checks.validate_products, checks.VALIDATE_PRODUCTS_SQL),
     "validate_sales": (checks.validate_sales, checks.VALIDATE_SALES_SQL),
     "data_quality_scorecard": (checks.data_quality_scorecard, checks.DATA_QUALITY_SCORECARD_SQL),
+    "backdated_sales": (checks.backdated_sales, checks.BACKDATED_SALES_SQL),
     "daily_sales_totals": (analytics.daily_sales_totals, analytics.DAILY_SALES_TOTALS_SQL),
     "monthly_client_spend": (analytics.monthly_client_spend, analytics.MONTHLY_CLIENT_SPEND_SQL),
     "product_sales_ranking": (analytics.product_sales_ranking, analytics.PRODUCT_SALES_RANKING_SQL),

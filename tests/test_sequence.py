@@ -40,3 +40,19 @@ def test_rows_strictly_before_counts_smaller_values(spark):
     got = {r.v: r.before for r in rows_strictly_before(df, "v").collect()}
     values = [d[0] for d in data]
     assert got == {v: sum(1 for x in values if x < v) for v in set(values)}
+
+
+def test_max_of_earlier_against_brute_force(spark):
+    rng = random.Random(3)
+    data = [(i, None if rng.random() < 0.1 else rng.randint(0, 1000)) for i in rng.sample(range(10_000), 2000)]
+    df = spark.createDataFrame(data, "k long, v long").repartition(6)
+    from tallyspark.operators.sequence import max_of_earlier
+
+    got = {r.k: r.earlier_max for r in max_of_earlier(df, "k", "v").collect()}
+    ordered = sorted(data)
+    expected, running = {}, None
+    for k, v in ordered:
+        expected[k] = running
+        if v is not None:
+            running = v if running is None else max(running, v)
+    assert got == expected
