@@ -101,6 +101,7 @@ discount_impact_by_month = _store_job(analytics.discount_impact_by_month)
 payment_mix_by_product = _store_job(analytics.payment_mix_by_product)
 first_and_last_purchase = _store_job(analytics.first_and_last_purchase)
 repeat_purchase_intervals = _store_job(analytics.repeat_purchase_intervals)
+cohort_retention = _store_job(analytics.cohort_retention)
 running_client_spend = _store_job(analytics.running_client_spend)
 client_rfm_scores = _store_job(analytics.client_rfm_scores)
 sales_cube_kind_payment_delivery = _store_job(analytics.sales_cube_kind_payment_delivery)

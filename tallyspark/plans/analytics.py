@@ -240,6 +240,31 @@ def first_and_last_purchase(store: Store) -> DataFrame:
     )
 
 
+def cohort_retention(store: Store) -> DataFrame:
+    """Clients by month of first purchase, and how many of them buy in each later month.
+
+    One row per (cohort month, months since it) with at least one active
+    client; months_since = 0 is the cohort's size.  Two aggregations and a join
+    on client id, no window.
+    """
+    active = (
+        _purchase_days(store.sales)
+        .select("client_id", F.trunc("sale_date", "month").alias("month"))
+        .distinct()
+    )
+    cohorts = active.groupBy("client_id").agg(F.min("month").alias("cohort_month"))
+    return (
+        active.join(cohorts, "client_id")
+        .select(
+            "cohort_month",
+            F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+            "client_id",
+        )
+        .groupBy("cohort_month", "months_since")
+        .agg(F.count(F.lit(1)).alias("clients"))
+    )
+
+
 def repeat_purchase_intervals(store: Store) -> DataFrame:
     """Each purchase day after a client's first, with days since the previous one."""
     per_day = (
@@ -598,3 +623,12 @@ SELECT x.product_id AS product_a, y.product_id AS product_b, COUNT(*) AS baskets
 FROM b x JOIN b y ON x.client_id = y.client_id AND x.sale_date = y.sale_date AND x.product_id < y.product_id
 GROUP BY ALL HAVING COUNT(*) >= 5
 """
+
+COHORT_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT client_id, CAST(date_trunc('month', sale_date) AS DATE) AS month FROM store_sales
+           WHERE client_id IS NOT NULL AND sale_date IS NOT NULL),
+c AS (SELECT client_id, MIN(month) AS cohort_month FROM a GROUP BY client_id)
+SELECT c.cohort_month, CAST(datediff('month', c.cohort_month, a.month) AS INTEGER) AS months_since,
+       COUNT(*) AS clients
+FROM a JOIN c USING (client_id) GROUP BY ALL
+"""

@@ -44,6 +44,7 @@ STORE_PLANS = {
     "payment_mix_by_product": (analytics.payment_mix_by_product, analytics.PAYMENT_MIX_BY_PRODUCT_SQL),
     "first_and_last_purchase": (analytics.first_and_last_purchase, analytics.FIRST_AND_LAST_PURCHASE_SQL),
     "repeat_purchase_intervals": (analytics.repeat_purchase_intervals, analytics.REPEAT_PURCHASE_INTERVALS_SQL),
+    "cohort_retention": (analytics.cohort_retention, analytics.COHORT_RETENTION_SQL),
     "running_client_spend": (analytics.running_client_spend, analytics.RUNNING_CLIENT_SPEND_SQL),
     "client_rfm_scores": (analytics.client_rfm_scores, analytics.CLIENT_RFM_SCORES_SQL),
     "sales_cube": (analytics.sales_cube_kind_payment_delivery, analytics.SALES_CUBE_KIND_PAYMENT_DELIVERY_SQL),
