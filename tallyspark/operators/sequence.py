@@ -11,7 +11,7 @@ group is spread over many partitions, then add per-partition offsets:
    same partitions even after an executor is lost;
 3. rows before each partition (per group) are summed over a table with one
    row per partition (and group), which is small and bounded by the partition
-   count, and added to the position.
+   count, broadcast and joined back, and added to the position.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyspark.session import shared_folder
 
@@ -45,28 +46,19 @@ def _ranged_checkpoint(df: DataFrame, sort_cols: list[Column]) -> DataFrame:
     return ranged.checkpoint(eager=True)
 
 
-def _partition_offsets(counts: list, group: Column | None = None) -> Column:
-    """Literal lookup of rows before each partition, from (partition, rows) or (partition, group, rows).
+def _offsets(spark, counts: list, grouped: bool = False) -> DataFrame:
+    """Rows before each partition (per group), from (partition, rows) or (partition, group, rows).
 
-    The lookup has one entry per partition (and group present in it), a size
-    bounded by the partition count, not by the data.
+    One row per partition (and group present in it): a table bounded by the
+    partition count, not by the data, joined back by broadcast.
     """
     running: dict = {}
-    entries = []
+    rows = []
     for row in sorted(counts, key=lambda r: r[0]):
-        pid, key, rows = (row[0], None, row[1]) if group is None else row
-        entries.append((pid, key, running.get(key, 0)))
-        running[key] = running.get(key, 0) + rows
-    if not entries:
-        return F.lit(0).cast("bigint")
-    pid = F.shiftright("_rowid", _POSITION_BITS)
-    if group is None:
-        lookup = F.create_map(*[x for p, _, b in entries for x in (F.lit(p), F.lit(b).cast("bigint"))])
-        return F.coalesce(lookup[pid], F.lit(0).cast("bigint"))
-    keyed = F.create_map(
-        *[x for p, k, b in entries for x in (F.concat_ws("|", F.lit(p), F.lit(str(k))), F.lit(b).cast("bigint"))]
-    )
-    return F.coalesce(keyed[F.concat_ws("|", pid.cast("string"), group.cast("string"))], F.lit(0).cast("bigint"))
+        pid, key, n = (row[0], "", row[1]) if not grouped else (row[0], str(row[1]), row[2])
+        rows.append((int(pid), key, int(running.get(key, 0))))
+        running[key] = running.get(key, 0) + int(n or 0)
+    return spark.createDataFrame(rows, "_pid bigint, _group string, _before bigint")
 
 
 def number_rows(
@@ -88,10 +80,11 @@ def number_rows(
     position = F.col("_rowid").bitwiseAND(F.lit(_POSITION_MASK))
     if not group_cols:
         counts = ranged.groupBy(pid.alias("_pid")).count().collect()
-        numbered = ranged.withColumn(
-            name, F.lit(start).cast("bigint") + _partition_offsets([(r[0], r[1]) for r in counts]) + position
+        offsets = _offsets(df.sparkSession, [(r[0], r[1]) for r in counts]).drop("_group")
+        numbered = ranged.withColumn("_pid", pid).join(F.broadcast(offsets), "_pid", "left").withColumn(
+            name, F.lit(start).cast("bigint") + F.coalesce(F.col("_before"), F.lit(0)) + position
         )
-        return numbered.drop("_rowid")
+        return numbered.drop("_rowid", "_pid", "_before")
 
     per_part = ranged.groupBy(pid.alias("_pid"), *group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_rowid").alias("_first")
@@ -128,11 +121,14 @@ def rows_strictly_before(
     ranked = _ranged_checkpoint(hist, [*[F.col(k).asc() for k in keys], F.col(value).asc()])
     pid = F.shiftright("_rowid", _POSITION_BITS)
     totals = ranked.groupBy(pid.alias("_pid"), *keys).agg(F.sum("_w")).collect()
-    group = F.col(partition_by) if partition_by else None
+    offsets = _offsets(df.sparkSession, [tuple(r) for r in totals], grouped=bool(partition_by))
+    group = F.col(partition_by).cast("string") if partition_by else F.lit("")
     within = Window.partitionBy(pid, *keys).orderBy("_rowid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = _partition_offsets([tuple(r) for r in totals], group)
-    return ranked.select(
-        *keys, value, (offsets + F.coalesce(F.sum("_w").over(within), F.lit(0))).alias(name)
+    tagged = ranked.withColumn("_pid", pid).withColumn("_group", group)
+    return tagged.join(F.broadcast(offsets), ["_pid", "_group"], "left").select(
+        *keys,
+        value,
+        (F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.sum("_w").over(within), F.lit(0))).alias(name),
     )
 
 
@@ -153,7 +149,12 @@ def max_of_earlier(df: DataFrame, order: str, value: str, name: str = "earlier_m
         if top is not None:
             running = top if running is None else max(running, top)
     value_type = df.schema[value].dataType
-    before = [x for part, top in carried if top is not None for x in (F.lit(part), F.lit(top).cast(value_type))]
-    from_earlier = F.create_map(*before)[pid] if before else F.lit(None).cast(value_type)
+    carried_rows = df.sparkSession.createDataFrame(
+        [(int(part), top) for part, top in carried],
+        T.StructType([T.StructField("_pid", T.LongType()), T.StructField("_carried", value_type)]),
+    )
     within = Window.partitionBy(pid).orderBy("_rowid").rowsBetween(Window.unboundedPreceding, -1)
-    return ranged.withColumn(name, F.greatest(from_earlier, F.max(value).over(within))).drop("_rowid")
+    tagged = ranged.withColumn("_pid", pid).join(F.broadcast(carried_rows), "_pid", "left")
+    return tagged.withColumn(name, F.greatest(F.col("_carried"), F.max(value).over(within))).drop(
+        "_rowid", "_pid", "_carried"
+    )
