@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are planned for: adaptive execution re-plans joins and
 # shuffle sizes at run time and splits skewed join partitions; UTC keeps
@@ -51,3 +51,15 @@ def shared_folder(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder under the shared checkpoint folder."""
     return f"{shared_folder(spark)}/tallyspark-{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write ``frame`` to a new shared folder and read it back.
+
+    What is read later no longer depends on the steps before it, and survives
+    the loss of any executor.
+    """
+    spark = frame.sparkSession
+    folder = new_work_folder(spark, purpose)
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
