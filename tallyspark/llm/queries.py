@@ -96,8 +96,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         ((F.col("toxic") == 1) & (F.col("quality") == 0)).cast("int").alias("toxic_junk"),
         F.col("toxic").alias("toxic_text"),
     )
-    found = toxicity.score(documents, toxicity.train(documents, labels, ["toxic_junk", "toxic_text"]))
-    return found.select(F.col("id").alias("doc_id"), "toxic_junk", F.col("toxic_text").alias("score"), (F.col("toxic_text") >= 0.5).alias("toxic"))
+    chain = toxicity.train(documents, labels, ["toxic_junk", "toxic_text"])
+    found = toxicity.score(documents, chain)
+    return found.select(F.col("id").alias("doc_id"), "toxic_junk", F.col("toxic_text").alias("score"), (F.col("toxic_text") > chain.limits[1]).alias("toxic"))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,8 @@ words a text holds and the probabilities that the classifiers before it gave.
 In training those probabilities come from models that were fitted without the
 text at hand, so later classifiers learn how far earlier ones can be trusted.
 
-The vocabulary is chosen from the labelled sample: words that enough texts of one
-class hold and that the classes use differently.
+The vocabulary is chosen from the labelled sample: words that marked
+and other texts use so differently that chance can't explain it.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ class Chain:
     categories: tuple[str, ...]
     vocabulary: np.ndarray
     weights: tuple[np.ndarray, ...]
+    #: A text has a category if its probability is above this.
+    limits: tuple[float, ...]
 
     def probabilities(self, rows: np.ndarray, words: np.ndarray, texts: int) -> np.ndarray:
         """One row per text, one column per category, from (text, place in the vocabulary) pairs without repeats."""
@@ -75,17 +77,17 @@ def _fit_linear(held: np.ndarray, target: np.ndarray, epochs: int = 250, decay:
     return weights
 
 
-def fit(rows: np.ndarray, words: np.ndarray, labels: np.ndarray, categories: Sequence[str], least_texts: int = 8, most_words: int = 600, seed: int = 3) -> Chain:
+def fit(rows: np.ndarray, words: np.ndarray, labels: np.ndarray, categories: Sequence[str], least_contrast: float = 6, most_words: int = 1000, least_limit: float = 0.15, seed: int = 3) -> Chain:
     """Choose the vocabulary and fit the chain; ``labels`` has one column of 0 and 1 per category."""
     known, place = np.unique(words, return_inverse=True)
     contrast = np.zeros(len(known))
-    for k in range(labels.shape[1]):
-        inside = labels[:, k] > 0
-        share = [np.bincount(place, side[rows], len(known)) for side in (inside, ~inside)]
-        rates = [(x + 0.5) / (side.sum() + 1) for x, side in zip(share, (inside, ~inside))]
-        often = np.maximum(*share) >= least_texts
-        contrast = np.maximum(contrast, often * np.abs(np.log(rates[0] / rates[1])) * np.sqrt(np.maximum(*rates)))
-    chosen = np.sort(np.argsort(-contrast, kind="stable")[: min(most_words, int((contrast > 0).sum()))])
+    for marked in labels.T > 0:
+        share = marked.mean()
+        inside, all_texts = np.bincount(place, marked[rows], len(known)), np.bincount(place, minlength=len(known))
+        # how many standard deviations the marked texts among those with the word are from what chance would give
+        chance = all_texts * share * (1 - share) * (1 - all_texts / (len(labels) + 1))
+        contrast = np.maximum(contrast, np.abs(inside - all_texts * share) / np.sqrt(np.maximum(chance, 1)))
+    chosen = np.sort(np.argsort(-contrast, kind="stable")[: min(most_words, int((contrast > least_contrast).sum()))])
     at = np.full(len(known), -1)
     at[chosen] = np.arange(len(chosen))
     used = at[place] >= 0
@@ -94,7 +96,7 @@ def fit(rows: np.ndarray, words: np.ndarray, labels: np.ndarray, categories: Seq
     held[:, -1] = 1
     fold = np.random.default_rng(seed).permutation(len(labels)) % FOLDS
     earlier = np.zeros((len(labels), 0), np.float32)
-    weights = []
+    weights, limits = [], []
     for k in range(labels.shape[1]):
         inputs = np.concatenate([held[:, :-1], earlier, held[:, -1:]], axis=1)
         target = labels[:, k].astype(np.float32)
@@ -103,10 +105,12 @@ def fit(rows: np.ndarray, words: np.ndarray, labels: np.ndarray, categories: Seq
             unseen[fold == part] = _sigmoid(inputs[fold == part] @ _fit_linear(inputs[fold != part], target[fold != part]))
         weights.append(_fit_linear(inputs, target))
         earlier = np.concatenate([earlier, unseen[:, None]], axis=1)
-    return Chain(tuple(categories), known[chosen], tuple(weights))
+        # hardly any text without the category may be taken for one that has it
+        limits.append(float(max(least_limit, np.quantile(unseen[target == 0], 0.999) if (target == 0).any() else 0)))
+    return Chain(tuple(categories), known[chosen], tuple(weights), tuple(limits))
 
 
-def train(documents: DataFrame, labels: DataFrame, categories: Sequence[str], id_column: str = "doc_id", text_column: str = "text", texts: int = 6000) -> Chain:
+def train(documents: DataFrame, labels: DataFrame, categories: Sequence[str], id_column: str = "doc_id", text_column: str = "text", texts: int = 5000) -> Chain:
     """Fit the chain on at most about ``texts`` labelled texts.
 
     ``labels`` has an ``id`` and one column of 0 and 1 per category; texts with
@@ -128,7 +132,7 @@ def train(documents: DataFrame, labels: DataFrame, categories: Sequence[str], id
 
     found = sorted(sample.mapInArrow(read, "id long, labels array<int>, words binary").collect(), key=lambda r: (r.id, r.words))
     if not found:
-        return Chain(tuple(categories), np.zeros(0, np.int64), tuple(np.r_[np.zeros(k), -30.0] for k in range(len(categories))))
+        return Chain(tuple(categories), np.zeros(0, np.int64), tuple(np.r_[np.zeros(k), -30.0] for k in range(len(categories))), (0.5,) * len(categories))
     words = [np.frombuffer(r.words, np.int64) for r in found]
     rows = np.repeat(np.arange(len(found)), list(map(len, words)))
     return fit(rows, np.concatenate(words), np.array([r.labels for r in found]), categories)
