@@ -34,6 +34,7 @@ from tallyspark.llm.batches import WORD_VALUES, Words, hashed_words, mixed, samp
 from tallyspark.session import stored
 
 SMOOTHING = 0.1
+TRAINING_TASKS = 6
 FEATURES = 1 << 13
 TAIL_CLASSES = 40
 HEAD_CLASSES = 12
@@ -166,14 +167,14 @@ def _fit(model: Model, texts: DataFrame, rounds: int) -> Model:
         def train(batches: Iterator[pa.RecordBatch], shared=shared, rate=0.5 / (turn + 1)) -> Iterator[pa.RecordBatch]:
             classes, heads, seen = _train_task(shared.value, batches, rate)
             if seen:
-                weights = [pa.array([x.astype(np.float32).tobytes()], pa.binary()) for x in (classes, heads)]
+                weights = [pa.array([x.astype(np.float16).tobytes()], pa.binary()) for x in (classes, heads)]
                 yield pa.RecordBatch.from_arrays([pa.array([seen]), *weights], ["seen", "classes", "heads"])
 
         total, classes, heads = 0, np.zeros_like(model.class_weights), np.zeros_like(model.head_weights)
-        for row in texts.mapInArrow(train, "seen long, classes binary, heads binary").toLocalIterator():
+        for row in texts.mapInArrow(train, "seen long, classes binary, heads binary").collect():
             total += row.seen
-            classes += row.seen * np.frombuffer(row.classes, np.float32).reshape(classes.shape)
-            heads += row.seen * np.frombuffer(row.heads, np.float32).reshape(heads.shape)
+            classes += row.seen * np.frombuffer(row.classes, np.float16).astype(np.float32).reshape(classes.shape)
+            heads += row.seen * np.frombuffer(row.heads, np.float16).astype(np.float32).reshape(heads.shape)
         if total:
             model = replace(model, class_weights=classes / np.float32(total), head_weights=heads / np.float32(total))
     return model
@@ -259,7 +260,7 @@ def score_texts(
     text_column: str = "text",
     training_texts: int = 5_000,
     rounds: int = 3,
-    block_bytes: int = 16 << 20,
+    block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """(id, held_out, n_tokens, n_known, train_tokens, base_score, score) of every text.
 
@@ -297,7 +298,7 @@ def score_texts(
     )
     counts = stored(counts, "word-counts")
     model = _count_model(counts)
-    texts = sample_by_id(chosen.filter("not held_out"), "id", training_texts).select("text").repartition(8)
+    texts = sample_by_id(chosen.filter("not held_out"), "id", training_texts).select("text").repartition(TRAINING_TASKS)
     model = _fit(model, texts, rounds)
     # words of a tail class share what its heads leave over
     mass = dict(counts.groupBy("class").agg(F.sum(F.col("uses") + SMOOTHING)).collect())
