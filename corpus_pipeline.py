@@ -22,9 +22,7 @@ def keep_known_languages(spark: SparkSession, documents: DataFrame, folder: str)
 
 def keep_good_texts(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail a quality rule."""
-    judged = quality.judge(documents, queries.quality_labels(spark, folder))
-    failed = judged.filter(~F.col("kept")).select(F.col("id").alias("doc_id")).distinct()
-    return documents.join(failed, "doc_id", "left_anti").select(*documents.columns)
+    return quality.judge(documents, queries.quality_labels(spark, folder), with_rows=True).filter("kept").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -113,10 +113,11 @@ def pack_texts(counted: DataFrame, costs: Mapping[int, float] = SEQUENCE_COSTS,
 
     Returns one row per sequence: its group and number there, its length, the
     tokens in it, and its pieces as (doc_id, start, tokens) in token positions.
-    Texts without tokens are a piece of no tokens, so every row is packed once.
+    Texts without tokens, or with an unknown number (null), are a piece of no tokens, so every row is packed once.
     """
     costs = dict(costs)
     most = max(costs)
+    counted = counted.select("id", F.coalesce("tokens", F.lit(0)).alias("tokens"))
     # the number of pieces in a group is bounded too, whatever their sizes
     total = counted.agg(F.sum(F.col("tokens") + 16)).first()[0] or 0
     groups = 1 + total // tokens_per_group

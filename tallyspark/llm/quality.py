@@ -36,13 +36,20 @@ CUTOFFS = [0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
 POSITION_BITS = 24
 
 
-def measured(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", stratum_column: str = "lang") -> DataFrame:
-    """(id, stratum, counts) of every text; null and empty texts have no words, lines or symbols."""
+def measured(
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", stratum_column: str = "lang", with_rows: bool = False
+) -> DataFrame:
+    """(id, stratum, counts) of every text; null and empty texts have no words, lines or symbols.
+
+    ``with_rows`` adds the whole row that was measured, as the column ``row``.
+    """
+    rows = [F.struct(*documents.columns).alias("row")] if with_rows else []
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     frame = documents.select(
         F.col(id_column).cast("long").alias("id"),
         F.coalesce(F.col(stratum_column).cast("string"), F.lit("")).alias("stratum"),
         text.alias("text"),
+        *rows,
     )
     frame = frame.withColumn("words", F.array_remove(F.split("text", SPACES + "+"), ""))
     frame = frame.withColumn("n_words", F.size("words"))
@@ -76,6 +83,7 @@ def measured(documents: DataFrame, id_column: str = "doc_id", text_column: str =
         F.size(lines).cast("long").alias("n_lines"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         F.expr("aggregate(repeated, named_struct('n', 0L, 'free', 0), (s, x) -> named_struct('n', s.n + x + 3 - greatest(x, s.free), 'free', x + 3), s -> s.n)").alias("n_repeat_words"),
+        *(["row"] if with_rows else []),
     )
 
 
@@ -89,6 +97,7 @@ def _likely_by_chance(rejected: str, good: str, limit: float) -> Column:
 
     Terms are added as logarithms, because the first ones vanish for many texts.
     """
+    limit = f"{limit:.17g}D"
     odds = f"ln({limit} / (1 - {limit}))"
     return F.expr(
         f"""exp(aggregate(
@@ -139,10 +148,19 @@ def judged(counts: DataFrame, cutoffs: DataFrame) -> DataFrame:
     return joined.select(*counts.columns, base_failed().alias("base_failed"), (~failed).alias("kept"))
 
 
-def judge(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", stratum_column: str = "lang") -> DataFrame:
+def judge(
+    documents: DataFrame,
+    labels: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    stratum_column: str = "lang",
+    with_rows: bool = False,
+) -> DataFrame:
     """Measure every text, choose the cutoffs from (id, good) labels, and say which texts are kept.
 
-    Repeated rows are returned as often as they come.
+    Repeated rows are returned as often as they come.  With ``with_rows`` the
+    documents come along as the column ``row``, so that they can be filtered
+    without being shuffled.
     """
-    counts = stored(measured(documents, id_column, text_column, stratum_column), "text-measures")
+    counts = stored(measured(documents, id_column, text_column, stratum_column, with_rows), "text-measures")
     return judged(counts, choose_cutoffs(counts, labels))
