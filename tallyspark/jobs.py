@@ -217,7 +217,7 @@ def run_named_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _sale_line_source(folder: str) -> LineSource:
-    return LineSource(folder, pattern=f"{S.SALE_INSERTS}.parquet")
+    return LineSource(folder, pattern=f"{S.SALE_INSERTS}.parque[t]")
 
 
 def _stream_folders(spark: SparkSession, purpose: str) -> tuple[str, str]:

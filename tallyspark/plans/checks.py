@@ -95,17 +95,16 @@ def backdated_sales(store: Store, min_days: int = 8) -> DataFrame:
     """Stored sales dated ``min_days`` or more before the latest date of any earlier sale id.
 
     Sale ids follow insertion order, so such a row was entered late (or with a
-    wrong date).  Each sale id counts with the latest date of its rows.
+    wrong date).  An earlier sale id counts with the latest date of its rows;
+    each row of an id is judged by its own date.
     """
     per_id = store.sales.filter(F.col("sale_date").isNotNull()).groupBy("sale_id").agg(
         F.max("sale_date").alias("_latest")
     )
     earlier = max_of_earlier(per_id, "sale_id", "_latest", "previous_max_date")
-    lagged = earlier.select(
-        "sale_id", "previous_max_date", F.datediff("previous_max_date", "_latest").alias("_lag")
-    ).filter(F.col("_lag") >= min_days)
     rows = store.sales.filter(F.col("sale_date").isNotNull()).select("sale_id", "sale_date").distinct()
-    return rows.join(lagged, "sale_id").select(
+    late = F.datediff("previous_max_date", "sale_date") >= min_days
+    return rows.join(earlier.select("sale_id", "previous_max_date"), "sale_id").filter(late).select(
         "sale_id",
         "sale_date",
         "previous_max_date",
@@ -311,5 +310,5 @@ p AS (SELECT sale_id, latest,
 SELECT DISTINCT s.sale_id, s.sale_date, p.previous_max_date,
        CAST(datediff('day', s.sale_date, p.previous_max_date) AS INTEGER) AS days_back
 FROM store_sales s JOIN p ON s.sale_id = p.sale_id
-WHERE s.sale_date IS NOT NULL AND datediff('day', p.latest, p.previous_max_date) >= 8
+WHERE s.sale_date IS NOT NULL AND datediff('day', s.sale_date, p.previous_max_date) >= 8
 """

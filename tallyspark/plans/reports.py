@@ -27,7 +27,7 @@ from tallyspark.operators.relational import (
     join_star,
     limit_rows,
     sort_ascending,
-    sort_by_text,
+    text_order,
     sort_descending,
 )
 from tallyspark.operators.sequence import number_rows
@@ -59,20 +59,25 @@ PURCHASE_COLUMNS = [
 ]
 
 
-def _sale_lines(sales: DataFrame, store: Store) -> DataFrame:
+def _sale_lines(sales: DataFrame, store: Store, *client_columns: str) -> DataFrame:
     """Join filtered sales to client and product rows; net total rounded to cents."""
-    clients = store.clients.select("client_id", "company_name")
+    clients = store.clients.select("client_id", "company_name", *client_columns)
     products = store.products.select("product_id", "product_name", "price")
     joined = join_star(sales, clients, products)
     total = round_money(net_amount()).cast(GROSS_SUM_TYPE).alias("total_amount")
-    return joined.select(*SALE_REPORT_COLUMNS[:-1], total)
+    return joined.select(*SALE_REPORT_COLUMNS[:-1], total, *client_columns)
 
 
 def cash_sales(store: Store) -> DataFrame:
-    """Cash sales with client and product names, ordered by client name (Unicode collation)."""
+    """Cash sales with client and product names, ordered by client name (Unicode collation).
+
+    The names' order is joined to the clients, so the sale lines carry it and
+    are not shuffled by name.
+    """
     t = store.distinct()
-    lines = _sale_lines(filter_payment_method(t.sales, CASH), t)
-    return sort_by_text(lines, "company_name", "sale_id", "product_name", values=t.clients)
+    ranked = t.clients.join(text_order(t.clients, "company_name", "UNICODE"), "company_name", "left")
+    lines = _sale_lines(filter_payment_method(t.sales, CASH), Store(ranked, t.products, t.sales), "_order")
+    return sort_ascending(lines, "_order", "sale_id", "product_name").drop("_order")
 
 
 def delivery_sales(store: Store) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.plans import analytics, approx, learning
-from tallyspark.sources.store import read_store
+from tallyspark.sources.store import Store, read_store
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +41,13 @@ def test_heavy_clients_are_exactly_those_above_the_share(store):
             assert client not in got
 
 
+def test_heavy_clients_keep_ids_beyond_double_precision(store):
+    large = 2**53 + 3
+    sales = store.sales.limit(10).withColumn("client_id", F.lit(large))
+    got = approx.approx_top_clients_by_sales(Store(store.clients, store.products, sales.union(sales.withColumn("client_id", F.lit(None)))))
+    assert [(r.client_id, r.est_sales) for r in got.collect()] == [(large, 10)]
+
+
 def test_quantiles_are_values_of_the_month_near_the_exact_rank(store):
     out = approx.approx_net_amount_quantiles_by_month(store).orderBy("month").limit(3).collect()
     assert out and all(r.p50 <= r.p90 <= r.p99 for r in out)
@@ -106,8 +113,16 @@ def test_forecast_covers_the_days_after_the_last_sale(store):
     assert len(days) == learning.FORECAST_DAYS and days[0] > last
 
 
+def test_forecast_stays_near_a_usual_day(store):
+    usual = [r.gross for r in learning.daily_revenue(store).orderBy("gross").collect()]
+    low, high = usual[len(usual) // 10], usual[len(usual) * 9 // 10]
+    assert all(low <= r.forecast_gross <= high for r in learning.daily_revenue_forecast(store).collect())
+
+
 def test_recommendations_skip_products_already_bought(store):
-    recs = learning.product_recommendations(store)
+    recs = learning.product_recommendations(store).cache()
+    buyers = store.sales.join(store.products, "product_id").filter("client_id is not null").select("client_id").distinct()
+    assert recs.select("client_id").distinct().count() == buyers.count()
     bought = store.sales.select("client_id", "product_id").distinct()
     assert recs.join(bought, ["client_id", "product_id"]).count() == 0
     assert recs.groupBy("client_id").count().agg(F.max("count")).collect()[0][0] <= learning.RECOMMENDATIONS
