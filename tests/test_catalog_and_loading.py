@@ -139,6 +139,24 @@ def test_summary_refresh_merges_once(spark, seeded_warehouse, scratch):
     assert after[1].cash_payment - {r.client_id: r for r in before.collect()}[1].cash_payment == 201
 
 
+def test_summary_follows_new_clients_and_every_load(spark, seeded_warehouse, scratch):
+    root = f"{scratch}/summary"
+    equal = lambda: sorted(loading.refresh_payment_summary(spark, seeded_warehouse, root).collect()) == sorted(
+        reports.payment_summary(seeded_warehouse.store(spark)).collect()
+    )
+    assert equal()
+    tables = seeded_warehouse.store(spark)
+    seeded_warehouse.table(S.CLIENTS).append(tables.clients.filter("client_id = 1").withColumn("client_id", F.lit(77).cast("long")))
+    assert equal()
+    again = tables.sales.filter("client_id is not null").limit(3).withColumn("sale_id", F.col("sale_id") + 1000)
+    seeded_warehouse.table(S.SALES).append(again.withColumn("client_id", F.lit(77).cast("long")))
+    # what a stopped refresh leaves behind is not read
+    tables.clients.write.parquet(f"{root}/stopped")
+    assert equal()
+    loading.load_sales_with_quarantine(spark, seeded_warehouse, spark.createDataFrame([line(9, 1, quantity=3)], S.SALE_INSERTS_SCHEMA))
+    assert equal()
+
+
 def test_overlay_reads_snapshot_and_appends(spark, data_dir, scratch):
     wh = overlay_warehouse(f"{data_dir}/sf0.001", f"{scratch}/overlay")
     base = wh.table(S.CLIENTS).read(spark).count()
