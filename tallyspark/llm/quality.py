@@ -163,4 +163,5 @@ def judge(
     without being shuffled.
     """
     counts = stored(measured(documents, id_column, text_column, stratum_column, with_rows), "text-measures")
-    return judged(counts, choose_cutoffs(counts, labels))
+    # stored, the few cutoffs have a known size, and Spark broadcasts them instead of shuffling the documents
+    return judged(counts, stored(choose_cutoffs(counts, labels), "cutoffs"))

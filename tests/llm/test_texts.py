@@ -97,7 +97,8 @@ def test_rules_need_enough_labels_and_spare_good_texts(documents, spark):
     chance = random.Random(6)
     rows = [(i, " ".join(w + ("#" if i % 10 == 0 else "") for w in chance.sample(words, 60))) for i in range(3000)]
     labels = spark.createDataFrame([(i, i % 10 > 0) for i, _ in rows], "id long, good boolean")
-    judged = quality.judge(documents(rows), labels)
+    judged = quality.judge(documents(rows), labels, with_rows=True)
+    assert "Exchange hashpartitioning" not in judged._jdf.queryExecution().executedPlan().toString()
     assert {r.id for r in judged.filter("not kept").collect()} == {i for i, _ in rows if i % 10 == 0}
     assert quality.judge(documents(rows), labels.limit(50)).filter("not kept").count() == 0
     assert quality.judge(documents([]), labels).count() == 0
