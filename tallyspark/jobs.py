@@ -150,6 +150,11 @@ def append_client_inserts(spark: SparkSession, folder: str) -> DataFrame:
     return loading.append_client_inserts(spark, warehouse, read_table(spark, folder, S.CLIENT_INSERTS))
 
 
+def append_product_inserts(spark: SparkSession, folder: str) -> DataFrame:
+    warehouse = _warehouse(spark, folder, "append-products")
+    return loading.append_product_inserts(spark, warehouse, read_table(spark, folder, S.PRODUCT_INSERTS))
+
+
 def load_store_batches(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = _warehouse(spark, folder, "store-load")
     return loading.load_store_batches(

@@ -144,6 +144,14 @@ def client_rows_from_lines(client_inserts: DataFrame, clients: DataFrame) -> Dat
     return numbered.select("client_id", "batch_id", "line_no", *limits.keys())
 
 
+def product_rows_from_lines(product_inserts: DataFrame, products: DataFrame) -> DataFrame:
+    """Product insert lines as stored rows under new ids; names over their limit by spaces only are cut."""
+    limit = S.TEXT_LIMITS[S.PRODUCTS]["product_name"]
+    fitted = coerce_product_lines(product_inserts).withColumn("product_name", fit_to_limit("product_name", limit))
+    numbered = assign_ids(fitted, "product_id", next_id(products, "product_id"))
+    return numbered.select("product_id", "batch_id", "line_no", "product_name", "price", "stock_quantity")
+
+
 # DuckDB statements stating each result over the insert tables, for the tests.
 
 

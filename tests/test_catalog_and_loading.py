@@ -157,6 +157,16 @@ def test_summary_follows_new_clients_and_every_load(spark, seeded_warehouse, scr
     assert equal()
 
 
+def test_appended_products_continue_the_ids_and_fit_their_names(spark, seeded_warehouse):
+    names = ["n" * 100 + "   ", "n" * 103, None]
+    rows = [(4, i + 1, dt.datetime(2024, 5, 1), name, 19.995, 5) for i, name in enumerate(names)]
+    lines = spark.createDataFrame(rows, S.PRODUCT_INSERTS_SCHEMA)
+    got = sorted(loading.append_product_inserts(spark, seeded_warehouse, lines).collect())
+    top = 10
+    assert [(r.product_id, r.product_name) for r in got] == [(top + 1, "n" * 100), (top + 2, "n" * 103), (top + 3, None)]
+    assert seeded_warehouse.table(S.PRODUCTS).read(spark).count() == top + 3
+
+
 def test_overlay_reads_snapshot_and_appends(spark, data_dir, scratch):
     wh = overlay_warehouse(f"{data_dir}/sf0.001", f"{scratch}/overlay")
     base = wh.table(S.CLIENTS).read(spark).count()
