@@ -8,10 +8,25 @@ the session's shared checkpoint folder before returning its summary.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark import schema as S
-from tallyspark.plans import analytics, approx, catalog, checks, inserts, learning, loading, reports
+from tallyspark.plans import (
+    analytics,
+    approx,
+    catalog,
+    checks,
+    corrections,
+    inserts,
+    learning,
+    loading,
+    publishing,
+    reports,
+    sample_rows,
+    stock,
+)
 from tallyspark.session import new_work_folder
 from tallyspark.streaming import ingest
 from tallyspark.streaming.ingest import LineSource
@@ -60,6 +75,10 @@ def payment_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.payment_summary(read_store(spark, folder))
 
 
+def client_purchase_history_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.client_purchase_history_by_name(read_store(spark, folder))
+
+
 # Data quality
 
 
@@ -107,6 +126,8 @@ client_rfm_scores = _store_job(analytics.client_rfm_scores)
 sales_cube_kind_payment_delivery = _store_job(analytics.sales_cube_kind_payment_delivery)
 product_copurchase_pairs = _store_job(analytics.product_copurchase_pairs)
 client_identity_clusters = _store_job(analytics.client_identity_clusters)
+allocate_stock_to_sales = _store_job(stock.allocate_stock_to_sales)
+product_abc_classes = _store_job(stock.product_abc_classes)
 
 # Approximate aggregates
 
@@ -190,6 +211,21 @@ def cascade_delete_requests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def merge_sale_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    path = new_work_folder(spark, "sale-corrections")
+    return corrections.merge_sale_corrections(spark, read_table(spark, folder, S.SALE_LINE_VERSIONS), path)
+
+
+def publish_valid_store(spark: SparkSession, folder: str) -> DataFrame:
+    return publishing.publish_valid_store(spark, read_store(spark, folder), new_work_folder(spark, "valid-store"))
+
+
+def insert_sample_rows(spark: SparkSession, folder: str) -> DataFrame:
+    database = f"{STORE_DATABASE}_{uuid.uuid4().hex}"
+    sample_rows.create_store_tables(spark, database, read_store(spark, folder), new_work_folder(spark, "sql-store"))
+    return sample_rows.insert_sample_rows(spark, database)
+
+
 def scan_relation(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.scan_relation(spark, S.SALES, read_store(spark, folder))
 

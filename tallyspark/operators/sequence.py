@@ -132,6 +132,30 @@ def rows_strictly_before(
     )
 
 
+def running_total(
+    df: DataFrame, value: str, order_by: Sequence, partition_by: Sequence[str] = (), name: str = "running_total"
+) -> DataFrame:
+    """Add ``name`` = the sum of ``value`` over the rows up to and including each, restarting per group.
+
+    Of the groups in a partition only the first can have begun in an earlier
+    one, so at most one carried sum per partition is joined back.
+    """
+    group_cols = list(partition_by)
+    ranged = _ranged_checkpoint(df, _as_columns([*group_cols, *order_by]))
+    tagged = ranged.withColumn("_pid", F.shiftright("_rowid", _POSITION_BITS))
+    earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        tagged.groupBy("_pid", *group_cols)
+        .agg(F.sum(value).alias("_sum"))
+        .select(F.col("_pid").alias("_part"), *[F.col(c).alias(f"_of_{c}") for c in group_cols], F.sum("_sum").over(earlier).alias("_carried"))
+        .filter(F.col("_carried").isNotNull())
+    )
+    same = [F.col("_pid") == F.col("_part")] + [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in group_cols]
+    within = Window.partitionBy("_pid", *group_cols).orderBy("_rowid").rowsBetween(Window.unboundedPreceding, 0)
+    total = F.coalesce("_carried", F.lit(0)) + F.coalesce(F.sum(value).over(within), F.lit(0))
+    return tagged.join(F.broadcast(carried), same, "left").select(*df.columns, total.alias(name))
+
+
 def max_of_earlier(df: DataFrame, order: str, value: str, name: str = "earlier_max") -> DataFrame:
     """Add ``name`` = the largest ``value`` over rows whose ``order`` is strictly smaller.
 

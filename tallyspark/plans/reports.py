@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.money import gross_amount, gross_sum, net_amount, net_sum, round_money
+from tallyspark.functions.text import name_key, normalize_name
 from tallyspark.operators.relational import (
     conditional_sum,
     filter_client,
@@ -177,6 +178,18 @@ def all_client_purchase_histories(store: Store) -> DataFrame:
     return numbered.select("client_id", F.col("seq").cast("int").alias("seq"), *PURCHASE_COLUMNS)
 
 
+def client_purchase_history_by_name(store: Store, name: str | None = None) -> DataFrame:
+    """Purchase lines of all clients who share a company name, however it is spelled; without a name, of every name."""
+    t = store.distinct()
+    names = t.clients.select("client_id", "company_name").filter(F.col("company_name").isNotNull()).distinct()
+    keyed = names.select(name_key("company_name").alias("name_key"), "client_id").distinct()
+    if name is not None:
+        keyed = keyed.filter(F.col("name_key") == normalize_name(name))
+    lines = join_sales_products(t.sales, t.products.select("product_id", "product_name"))
+    found = keyed.join(lines, "client_id").select("name_key", "client_id", *PURCHASE_COLUMNS)
+    return sort_ascending(found, "name_key", "sale_date", "sale_id", "product_name")
+
+
 def payment_summary(store: Store) -> DataFrame:
     """Gross spend per (client id, company name) split into cash and non-cash, by client id."""
     t = store.distinct()

@@ -34,6 +34,7 @@ SALE_INSERTS = "sale_inserts"
 CLIENT_INSERTS = "client_inserts"
 PRODUCT_INSERTS = "product_inserts"
 REMOVAL_REQUESTS = "removal_requests"
+SALE_LINE_VERSIONS = "sale_line_versions"
 
 STORED_TABLES = (CLIENTS, PRODUCTS, SALES)
 
@@ -106,6 +107,16 @@ PRODUCT_INSERTS_SCHEMA = T.StructType(
     ]
 )
 
+SALE_LINE_VERSIONS_SCHEMA = T.StructType(
+    _BATCH_FIELDS
+    + [
+        T.StructField("source_line_id", T.LongType()),
+        T.StructField("version", T.IntegerType()),
+        T.StructField("cancelled", T.BooleanType()),
+    ]
+    + SALES_SCHEMA.fields[1:]
+)
+
 REMOVAL_REQUESTS_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
@@ -123,6 +134,7 @@ SCHEMAS = {
     CLIENT_INSERTS: CLIENT_INSERTS_SCHEMA,
     PRODUCT_INSERTS: PRODUCT_INSERTS_SCHEMA,
     REMOVAL_REQUESTS: REMOVAL_REQUESTS_SCHEMA,
+    SALE_LINE_VERSIONS: SALE_LINE_VERSIONS_SCHEMA,
 }
 
 # Declared VARCHAR limits, in Unicode code points, per stored table and column.

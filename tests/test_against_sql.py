@@ -3,7 +3,18 @@
 import pytest
 
 from tallyspark import jobs
-from tallyspark.plans import analytics, catalog, checks, inserts, loading, reports
+from tallyspark.plans import (
+    analytics,
+    catalog,
+    checks,
+    corrections,
+    inserts,
+    loading,
+    publishing,
+    reports,
+    sample_rows,
+    stock,
+)
 from tallyspark.streaming import ingest
 from tallyspark.sources.store import read_store, read_table
 
@@ -49,6 +60,8 @@ STORE_PLANS = {
     "client_rfm_scores": (analytics.client_rfm_scores, analytics.CLIENT_RFM_SCORES_SQL),
     "sales_cube": (analytics.sales_cube_kind_payment_delivery, analytics.SALES_CUBE_KIND_PAYMENT_DELIVERY_SQL),
     "product_copurchase_pairs": (analytics.product_copurchase_pairs, analytics.PRODUCT_COPURCHASE_PAIRS_SQL),
+    "allocate_stock_to_sales": (stock.allocate_stock_to_sales, stock.ALLOCATE_STOCK_TO_SALES_SQL),
+    "product_abc_classes": (stock.product_abc_classes, stock.PRODUCT_ABC_CLASSES_SQL),
 }
 
 LINE_PLANS = {
@@ -95,6 +108,9 @@ JOBS = {
     "register_report_views": (jobs.register_report_views, catalog.REGISTER_REPORT_VIEWS_SQL),
     "register_report_functions": (jobs.register_report_functions, catalog.REGISTER_REPORT_FUNCTIONS_SQL),
     "export_store_snapshot": (jobs.export_store_snapshot, catalog.EXPORT_STORE_SNAPSHOT_SQL),
+    "insert_sample_rows": (jobs.insert_sample_rows, sample_rows.INSERT_SAMPLE_ROWS_SQL),
+    "merge_sale_corrections": (jobs.merge_sale_corrections, corrections.MERGE_SALE_CORRECTIONS_SQL),
+    "publish_valid_store": (jobs.publish_valid_store, publishing.PUBLISH_VALID_STORE_SQL),
     "scan_relation": (jobs.scan_relation, catalog.SCAN_RELATION_SQL),
     "stream_payment_summary": (jobs.stream_payment_summary, loading.STREAM_PAYMENT_SUMMARY_SQL),
     "restartable_sale_stream_ingest": (jobs.restartable_sale_stream_ingest, loading.LOAD_SALES_WITH_QUARANTINE_SQL),
