@@ -218,7 +218,7 @@ def _count_model(counts: DataFrame) -> Model:
         np.log(np.maximum(mass, 1e-9) / mass.sum()).astype(np.float32),
         np.log(grouped / grouped.sum(axis=1, keepdims=True)).ravel().astype(np.float32),
         np.zeros((FEATURES, CLASSES), np.float32), np.zeros((FEATURES, head_mass.size), np.float32),
-    )
+    )
 
 
 def _score_block(model: Model, tails: np.ndarray, documents: pa.Table, counts: pa.Table) -> pa.Table:

@@ -84,7 +84,7 @@ def measured(
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         F.expr("aggregate(repeated, named_struct('n', 0L, 'free', 0), (s, x) -> named_struct('n', s.n + x + 3 - greatest(x, s.free), 'free', x + 3), s -> s.n)").alias("n_repeat_words"),
         *(["row"] if with_rows else []),
-    )
+    )
 
 
 def base_failed() -> Column:
