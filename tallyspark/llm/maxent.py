@@ -12,9 +12,12 @@ the softmax over classes of tokens times that over the tokens of its class:
 
 Scores of classes and heads are their logarithmic share of the corpus plus the
 weights of hashed features of the text before them: the word before, the two
-words before, and the word before that one skipped.  Counts cover every training
-text.  The weights are fitted on a bounded sample of them, in rounds: each task
-runs gradient steps on its share, then the tasks' weights are averaged.
+words before, and the word before that one skipped.  Counts and weights both
+cover every training text.  The weights are fitted in rounds: each task runs
+gradient steps on its share of the texts, then the tasks' weights are averaged.
+
+The longer the corpus, the more feature buckets and heads there are.  Their
+product, the number of weights, grows as the square root of the corpus.
 
 A count has to come back to every text that uses the word.  Texts are therefore
 dealt into blocks, and each block asks once for each of its different words.
@@ -30,18 +33,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.batches import WORD_VALUES, Words, hashed_words, mixed, sample_by_id, text_slices
+from tallyspark.llm.batches import WORD_VALUES, Words, hashed_words, mixed, text_slices
 from tallyspark.session import stored
 
 SMOOTHING = 0.1
-TRAINING_TASKS = 6
-FEATURES = 1 << 13
 TAIL_CLASSES = 40
 HEAD_CLASSES = 12
-HEADS_PER_CLASS = 16
 UNSEEN = TAIL_CLASSES + HEAD_CLASSES
 CLASSES = UNSEEN + 1
 
+#: Feature buckets and heads of each class for a corpus of up to so many tokens; a longer one has more.
+LEAST_FEATURES = 1 << 13
+LEAST_HEADS_PER_CLASS = 16
+LEAST_TOKENS = 1 << 24
+
+#: Each round has at least so many tasks if the texts have as many partitions, and more
+#: only if each reads so many times the bytes of the weights that it returns.
+LEAST_TASKS = 6
+TEXT_PER_WEIGHTS = 16
+
+#: Weights are averaged in runs of so many feature buckets.
+BUCKETS_AT_ONCE = 256
+
 #: The text's end as a token; no word has this hash but by chance.
 END = np.uint64(0x5851F42D4C957F2D)
 
@@ -62,6 +75,10 @@ class Model:
     class_weights: np.ndarray
     head_weights: np.ndarray
 
+    @property
+    def heads_per_class(self) -> int:
+        return len(self.head_prior) // HEAD_CLASSES
+
     def places(self, hashes: np.ndarray) -> np.ndarray:
         """Each token's place among the heads, or -1."""
         if not len(self.head_hashes):
@@ -70,6 +87,12 @@ class Model:
         return np.where(self.head_hashes[at] == hashes, self.head_places[at], -1)
 
 
+def model_size(tokens: int) -> tuple[int, int]:
+    """How many feature buckets, and heads of each class, a corpus of so many tokens gets."""
+    growth = max(1.0, tokens / LEAST_TOKENS)
+    return round(LEAST_FEATURES * growth ** (1 / 3)), round(LEAST_HEADS_PER_CLASS * growth ** (1 / 6))
+
+
 def tail_class(data: np.ndarray, words: Words) -> np.ndarray:
     """The class that a word has unless it is a head."""
     last = WORD_VALUES[data[words.end - 1]]
@@ -89,15 +112,15 @@ def tokens_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     )
 
 
-def _features(text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Three feature buckets for every token, from the two tokens before it in its text."""
+def _features(text: np.ndarray, hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Three of the feature buckets for every token, from the two tokens before it in its text."""
     own = hashes.view(np.uint64)
     start = np.uint64(1)
     one, two = np.full(len(own), start), np.full(len(own), start)
     one[1:] = np.where(text[1:] == text[:-1], own[:-1], start)
     two[2:] = np.where(text[2:] == text[:-2], own[:-2], start)
     hashed = (one, one * np.uint64(3) + two * np.uint64(5), two ^ np.uint64(0xABCDEF))
-    return np.stack([(mixed(x) >> np.uint64(64 - 13)).astype(np.int64) for x in hashed])
+    return np.stack([((mixed(x) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64) for x in hashed])
 
 
 def _log_total(scores: np.ndarray) -> np.ndarray:
@@ -110,41 +133,68 @@ def _forward(model: Model, buckets: np.ndarray, place: np.ndarray) -> tuple[np.n
     scores += model.class_weights[buckets[1]]
     scores += model.class_weights[buckets[2]]
     heads = np.flatnonzero(place >= 0)
-    group = place[heads] // HEADS_PER_CLASS
-    weights = model.head_weights.reshape(-1, HEADS_PER_CLASS)
-    own = model.head_prior.reshape(-1, HEADS_PER_CLASS)[group]
+    group = place[heads] // model.heads_per_class
+    weights = model.head_weights.reshape(-1, model.heads_per_class)
+    own = model.head_prior.reshape(-1, model.heads_per_class)[group]
     for k in range(3):
         own = own + weights[buckets[k][heads] * HEAD_CLASSES + group]
     return scores, heads, group, own
 
 
+def _shares(scores: np.ndarray) -> np.ndarray:
+    shares = np.exp(scores)
+    shares /= shares.sum(axis=1, keepdims=True)
+    return shares
+
+
+def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and the sum of the rows of each.
+
+    Neighbours with the same key are added in pairs until each key has one row,
+    which numpy does faster than sums over runs of rows.
+    """
+    at = np.argsort(keys, kind="stable")
+    keys = keys[at]
+    while True:
+        new = np.r_[True, keys[1:] != keys[:-1]]
+        if new.all():
+            return keys, values.take(at, 0)
+        first = np.flatnonzero(new)
+        place = np.arange(len(keys)) - np.repeat(first, np.diff(np.r_[first, len(keys)]))
+        left = np.flatnonzero(place % 2 == 0)
+        paired = np.flatnonzero(np.r_[place, 0][left + 1] % 2 == 1)
+        total = values.take(at[left], 0)
+        total[paired] += values.take(at[left[paired] + 1], 0)
+        keys, values, at = keys[left], total, np.arange(len(left))
+
+
 def _scaled_step(weights: np.ndarray, sizes: np.ndarray, rows: np.ndarray, error: np.ndarray, rate: float) -> None:
     """Move the weights of some rows along the errors, each weight less the larger its gradients have been."""
-    width = error.shape[1]
-    flat = (rows[:, None] * width + np.arange(width)).ravel()
-    gradient = np.bincount(flat, error.ravel(), weights.size).astype(np.float32)
-    seen = np.flatnonzero(gradient)
-    gradient = gradient[seen]
-    sizes[seen] += gradient**2
-    weights.reshape(-1)[seen] += rate * gradient / np.sqrt(sizes[seen] + 1)
+    if not len(rows):
+        return
+    seen, gradient = _summed(rows, error)
+    size = sizes[seen] + gradient**2
+    sizes[seen] = size
+    weights[seen] += np.float32(rate) * gradient / np.sqrt(size + 1)
 
 
 def _step(model: Model, buckets: np.ndarray, place: np.ndarray, classes: np.ndarray, sizes: list[np.ndarray], rate: float) -> None:
     """One gradient step on a batch of tokens."""
     scores, heads, group, own = _forward(model, buckets, place)
-    error = -np.exp(scores - _log_total(scores))
+    error = -_shares(scores)
     error[np.arange(len(classes)), classes] += 1
-    own_error = -np.exp(own - _log_total(own))
-    own_error[np.arange(len(heads)), place[heads] % HEADS_PER_CLASS] += 1
+    own_error = -_shares(own)
+    own_error[np.arange(len(heads)), place[heads] % model.heads_per_class] += 1
+    head_weights = model.head_weights.reshape(-1, model.heads_per_class)
     for k in range(3):
         _scaled_step(model.class_weights, sizes[0], buckets[k], error, rate)
-        _scaled_step(model.head_weights, sizes[1], buckets[k][heads] * HEAD_CLASSES + group, own_error, rate)
+        _scaled_step(head_weights, sizes[1], buckets[k][heads] * HEAD_CLASSES + group, own_error, rate)
 
 
 def _train_task(model: Model, batches: Iterator[pa.RecordBatch], rate: float, batch_tokens: int = 1 << 16) -> tuple[np.ndarray, np.ndarray, int]:
     """Gradient steps over a task's texts, starting from the shared weights."""
     model = replace(model, class_weights=model.class_weights.copy(), head_weights=model.head_weights.copy())
-    sizes = [np.zeros(x.size, np.float32) for x in (model.class_weights, model.head_weights)]
+    sizes = [np.zeros_like(model.class_weights), np.zeros_like(model.head_weights).reshape(-1, model.heads_per_class)]
     seen = 0
     for batch in batches:
         for part in text_slices(batch.column(0), batch_tokens * 6):
@@ -152,31 +202,43 @@ def _train_task(model: Model, batches: Iterator[pa.RecordBatch], rate: float, ba
             for start in range(0, len(text), batch_tokens):
                 cut = slice(start, start + batch_tokens)
                 place = model.places(hashes[cut])
-                target = np.where(place >= 0, TAIL_CLASSES + place // HEADS_PER_CLASS, classes[cut])
-                _step(model, _features(text[cut], hashes[cut]), place, target, sizes, rate)
+                target = np.where(place >= 0, TAIL_CLASSES + place // model.heads_per_class, classes[cut])
+                _step(model, _features(text[cut], hashes[cut], len(model.class_weights)), place, target, sizes, rate)
             seen += len(text)
     return model.class_weights, model.head_weights, seen
 
 
+def _average(tasks: pa.Table) -> pa.Table:
+    """The tasks' mean weights for one run of feature buckets, each task counting by its tokens."""
+    seen = tasks.column("seen").to_pylist()
+    means = []
+    for name in ("classes", "heads"):
+        # the sums of half-precision weights are all but exact, in whatever order the tasks arrive
+        total = sum(n * np.frombuffer(x.as_py(), np.float16).astype(np.float64) for n, x in zip(seen, tasks.column(name)))
+        means.append(pa.array([(total / sum(seen)).astype(np.float32).tobytes()], pa.binary()))
+    return pa.table([tasks.column("first").slice(0, 1), *means], ["first", "classes", "heads"])
+
+
 def _fit(model: Model, texts: DataFrame, rounds: int) -> Model:
-    """Rounds of gradient steps in parallel tasks; each round ends with the average of the tasks' weights."""
+    """Rounds of gradient steps over all texts in parallel tasks; each round ends with the average of the tasks' weights."""
     spark = texts.sparkSession
     for turn in range(rounds):
         shared = spark.sparkContext.broadcast(model)
 
         def train(batches: Iterator[pa.RecordBatch], shared=shared, rate=0.5 / (turn + 1)) -> Iterator[pa.RecordBatch]:
             classes, heads, seen = _train_task(shared.value, batches, rate)
-            if seen:
-                weights = [pa.array([x.astype(np.float16).tobytes()], pa.binary()) for x in (classes, heads)]
-                yield pa.RecordBatch.from_arrays([pa.array([seen]), *weights], ["seen", "classes", "heads"])
-
-        total, classes, heads = 0, np.zeros_like(model.class_weights), np.zeros_like(model.head_weights)
-        for row in texts.mapInArrow(train, "seen long, classes binary, heads binary").collect():
-            total += row.seen
-            classes += row.seen * np.frombuffer(row.classes, np.float16).astype(np.float32).reshape(classes.shape)
-            heads += row.seen * np.frombuffer(row.heads, np.float16).astype(np.float32).reshape(heads.shape)
-        if total:
-            model = replace(model, class_weights=classes / np.float32(total), head_weights=heads / np.float32(total))
+            for first in range(0, len(classes) if seen else 0, BUCKETS_AT_ONCE):
+                run = slice(first, first + BUCKETS_AT_ONCE)
+                weights = [pa.array([x[run].astype(np.float16).tobytes()], pa.binary()) for x in (classes, heads)]
+                yield pa.RecordBatch.from_arrays([pa.array([first]), pa.array([seen]), *weights], ["first", "seen", "classes", "heads"])
+
+        trained = texts.mapInArrow(train, "first long, seen long, classes binary, heads binary")
+        classes, heads = model.class_weights.copy(), model.head_weights.copy()
+        for row in trained.groupBy("first").applyInArrow(_average, "first long, classes binary, heads binary").collect():
+            run = slice(row.first, row.first + BUCKETS_AT_ONCE)
+            classes[run] = np.frombuffer(row.classes, np.float32).reshape(classes[run].shape)
+            heads[run] = np.frombuffer(row.heads, np.float32).reshape(heads[run].shape)
+        model = replace(model, class_weights=classes, head_weights=heads)
     return model
 
 
@@ -197,19 +259,20 @@ def _block_tokens(held_out: pa.Array, texts: pa.Array) -> tuple[np.ndarray, ...]
 
 
 def _count_model(counts: DataFrame) -> Model:
-    """Corpus size, heads and shares from the count of every word; only figures of bounded size reach the driver."""
-    heads = counts.orderBy(F.desc("uses"), "word").limit(HEAD_CLASSES * HEADS_PER_CLASS).collect()
-    hashes = np.array([r.word for r in heads], np.int64)
+    """Corpus size, heads and shares from the count of every word; only the heads and figures of bounded size reach the driver."""
     tails = {r["class"]: r for r in counts.groupBy("class").agg(F.sum("uses").alias("uses"), F.count("*").alias("words"), F.sum((F.col("uses") == 1).cast("long")).alias("once")).collect()}
     tokens, distinct = (sum(r[name] for r in tails.values()) for name in ("uses", "words"))
+    features, heads_per_class = model_size(tokens)
+    heads = counts.orderBy(F.desc("uses"), "word").limit(HEAD_CLASSES * heads_per_class).collect()
+    hashes = np.array([r.word for r in heads], np.int64)
     mass = np.full(CLASSES, SMOOTHING)
     for number, row in tails.items():
         mass[number] += row.uses + SMOOTHING * row.words
-    head_mass = np.full(HEAD_CLASSES * HEADS_PER_CLASS, 1e-9)
+    head_mass = np.full(HEAD_CLASSES * heads_per_class, 1e-9)
     for place, row in enumerate(heads):
         head_mass[place] = row.uses + SMOOTHING
         mass[row["class"]] -= row.uses + SMOOTHING
-    grouped = head_mass.reshape(HEAD_CLASSES, HEADS_PER_CLASS)
+    grouped = head_mass.reshape(HEAD_CLASSES, heads_per_class)
     mass[TAIL_CLASSES:UNSEEN] = grouped.sum(axis=1)
     mass[UNSEEN] = SMOOTHING + sum(r.once for r in tails.values())
     order = np.argsort(hashes)
@@ -217,7 +280,7 @@ def _count_model(counts: DataFrame) -> Model:
         tokens, distinct, hashes[order], np.arange(len(hashes))[order],
         np.log(np.maximum(mass, 1e-9) / mass.sum()).astype(np.float32),
         np.log(grouped / grouped.sum(axis=1, keepdims=True)).ravel().astype(np.float32),
-        np.zeros((FEATURES, CLASSES), np.float32), np.zeros((FEATURES, head_mass.size), np.float32),
+        np.zeros((features, CLASSES), np.float32), np.zeros((features, head_mass.size), np.float32),
     )
 
 
@@ -233,11 +296,11 @@ def _score_block(model: Model, tails: np.ndarray, documents: pa.Table, counts: p
         before = max(0, start - 2)
         cut = slice(start, start + (1 << 15))
         place = np.where(uses[cut] > 0, model.places(hashes[cut]), -1)
-        buckets = _features(text[before : cut.stop], hashes[before : cut.stop])[:, start - before :]
+        buckets = _features(text[before : cut.stop], hashes[before : cut.stop], len(model.class_weights))[:, start - before :]
         scores, heads, _, own = _forward(model, buckets, place)
-        target = np.where(uses[cut] == 0, UNSEEN, np.where(place >= 0, TAIL_CLASSES + place // HEADS_PER_CLASS, classes[cut]))
+        target = np.where(uses[cut] == 0, UNSEEN, np.where(place >= 0, TAIL_CLASSES + place // model.heads_per_class, classes[cut]))
         within = np.where(uses[cut] == 0, 0.0, np.log(uses[cut] + SMOOTHING) - tails[classes[cut]])
-        within[heads] = own[np.arange(len(heads)), place[heads] % HEADS_PER_CLASS] - _log_total(own)[:, 0]
+        within[heads] = own[np.arange(len(heads)), place[heads] % model.heads_per_class] - _log_total(own)[:, 0]
         score[cut] = (scores[np.arange(len(target)), target] - _log_total(scores)[:, 0] + within) / np.log(10)
     n = documents.num_rows
     return pa.table(
@@ -258,7 +321,6 @@ def score_texts(
     held_out: str,
     id_column: str = "doc_id",
     text_column: str = "text",
-    training_texts: int = 5_000,
     rounds: int = 3,
     block_bytes: int = 16 << 20,
 ) -> DataFrame:
@@ -298,12 +360,12 @@ def score_texts(
     )
     counts = stored(counts, "word-counts")
     model = _count_model(counts)
-    texts = sample_by_id(chosen.filter("not held_out"), "id", training_texts).select("text").repartition(TRAINING_TASKS)
-    model = _fit(model, texts, rounds)
+    tasks = max(LEAST_TASKS, size // (TEXT_PER_WEIGHTS * (model.class_weights.nbytes + model.head_weights.nbytes)))
+    model = _fit(model, chosen.filter("not held_out").select("text").coalesce(tasks), rounds)
     # words of a tail class share what its heads leave over
     mass = dict(counts.groupBy("class").agg(F.sum(F.col("uses") + SMOOTHING)).collect())
     tails = np.array([mass.get(k, 1.0) for k in range(TAIL_CLASSES)])
-    for row in counts.orderBy(F.desc("uses"), "word").limit(HEAD_CLASSES * HEADS_PER_CLASS).collect():
+    for row in counts.orderBy(F.desc("uses"), "word").limit(len(model.head_hashes)).collect():
         tails[row["class"]] -= row.uses + SMOOTHING
     shared = documents.sparkSession.sparkContext.broadcast((model, np.log(np.maximum(tails, 1e-9))))
 

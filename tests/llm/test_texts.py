@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 
 from tallyspark.llm import bpe, language, maxent, packing, pii, quality, toxicity
+from tallyspark.llm.batches import sample_by_id
 
 ODD_TEXTS = [None, "", " \n\t ", "a", "one two", "\x1c \x85 é", "x " * 20_000, "z" * 3000, "\U0001f600 12", "a b c a b c\n\na b c a b c\n", "日本語"]
 
@@ -200,3 +201,19 @@ def test_scores_count_every_training_text_and_beat_plain_shares(documents):
         assert found[i].base_score == pytest.approx(base) and found[i].score < 0
     held_out = [r for i, r in found.items() if r.held_out and i < 150]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+
+
+def test_context_is_learned_from_every_text(documents):
+    frame = documents([(i, "plain") for i in range(7000)])
+    sampled = {r.doc_id for r in sample_by_id(frame, "doc_id", 5000).collect()}
+    # word order tells something only in texts that a sample would leave out
+    rows = [(i, "plain" if i in sampled else "red fox blue sky " * 5) for i in range(7000)]
+    rows += [(7000, "red fox blue sky"), (7001, "red sky blue fox")]
+    found = {r.id: r for r in maxent.score_texts(documents(rows), "doc_id >= 7000").filter("held_out").collect()}
+    assert found[7000].base_score == pytest.approx(found[7001].base_score)
+    assert found[7000].score > found[7001].score + 1
+
+
+def test_language_model_grows_with_the_corpus():
+    sizes = [maxent.model_size(10**k) for k in (3, 8, 10, 12)]
+    assert all(a < b and c < d for (a, c), (b, d) in zip(sizes, sizes[1:]))
