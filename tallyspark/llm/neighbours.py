@@ -9,8 +9,8 @@ the smaller the sum of squared distances to these borders, the likelier a bucket
 holds near vectors.  What the buckets of all tables hold is compared exactly.
 
 Queries meet a bucket's vectors as two blocks of numbers, and each meeting keeps
-only the nearest ones, so no list of pairs arises.  Buckets are dealt in chunks of
-bounded size, however many equal vectors there are.
+only the nearest ones, so no list of pairs arises.  A bucket's vectors are dealt in
+chunks and its queries in blocks of bounded size, however many there are of either.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.session import stored
@@ -163,15 +163,36 @@ def _addressed(batch: pa.RecordBatch, table: int, intervals: np.ndarray, rows: n
     return pa.RecordBatch.from_arrays([*taken.columns, pa.array(bucket)], ["id", "vector", "bucket"])
 
 
+def _dealt(filed: DataFrame, asked: DataFrame, chunk_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the chunk of rows and the block of queries that meet; every pair in a bucket meets once."""
+    one, none = F.lit(1), F.lit(0)
+    sides = filed.select("bucket", one.alias("rows"), none.alias("queries")).union(asked.select("bucket", none, one))
+    sizes = sides.groupBy("bucket").agg(F.sum("rows").alias("rows"), F.sum("queries").alias("queries"))
+    # only buckets beyond the chunk size are listed, at most one for every chunk_rows rows or queries
+    large = sizes.filter(F.greatest("rows", "queries") > chunk_rows).select(
+        F.col("bucket").alias("of"), F.ceil(F.col("rows") / chunk_rows).alias("chunks"), F.ceil(F.col("queries") / chunk_rows).alias("blocks")
+    )
+    large = stored(large, "large-buckets")
+
+    def parts(name: str) -> Column:
+        return F.greatest(F.coalesce(name, F.lit(0)), F.lit(1)).cast("long")
+
+    def own(name: str) -> Column:
+        return F.pmod(F.xxhash64("id"), parts(name))
+
+    def each(name: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), parts(name) - 1))
+
+    filed, asked = (side.join(large, F.col("bucket") == F.col("of"), "left") for side in (filed, asked))
+    return (
+        filed.select("id", "vector", "bucket", own("chunks").alias("chunk"), each("blocks").alias("block")),
+        asked.select("id", "vector", "bucket", each("chunks").alias("chunk"), own("blocks").alias("block")),
+    )
+
+
 def _meetings(filed: DataFrame, asked: DataFrame, chunk_rows: int, neighbours: int) -> DataFrame:
     """(query, id, score): the nearest rows to each query in each bucket chunk it visits."""
-    # only buckets beyond the chunk size are listed, at most one for every chunk_rows rows
-    large = filed.groupBy("bucket").count().filter(F.col("count") > chunk_rows)
-    large = large.select(F.col("bucket").alias("of"), F.ceil(F.col("count") / chunk_rows).alias("chunks"))
-    on = F.col("bucket") == F.col("of")
-    chunks = F.coalesce("chunks", F.lit(1))
-    filed = filed.join(large, on, "left").select("id", "vector", "bucket", F.pmod(F.xxhash64("id"), chunks).alias("chunk"))
-    asked = asked.join(large, on, "left").select("id", "vector", "bucket", F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)).alias("chunk"))
+    filed, asked = _dealt(filed, asked, chunk_rows)
 
     def meet(filed: pa.Table, asked: pa.Table) -> pa.Table:
         parts = []
@@ -183,4 +204,4 @@ def _meetings(filed: DataFrame, asked: DataFrame, chunk_rows: int, neighbours: i
         empty = pa.table({"query": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
         return pa.concat_tables([empty, *parts])
 
-    return filed.groupBy("bucket", "chunk").cogroup(asked.groupBy("bucket", "chunk")).applyInArrow(meet, "query long, id long, score double")
+    return filed.groupBy("bucket", "chunk", "block").cogroup(asked.groupBy("bucket", "chunk", "block")).applyInArrow(meet, "query long, id long, score double")

@@ -39,6 +39,16 @@ def test_neighbours_reach_the_recall_and_break_ties_by_id(spark):
     assert got[0] == list(range(3000, 3020))
 
 
+def test_queries_of_a_bucket_meet_its_vectors_in_bounded_groups(spark):
+    side = lambda n: spark.range(n).selectExpr("id", "array(1D) as vector", "0L as bucket")
+    filed, asked = neighbours._dealt(side(500), side(2000), 300)
+    groups = ["bucket", "chunk", "block"]
+    for part in (filed, asked):
+        assert max(r["count"] for r in part.groupBy(groups).count().collect()) < 400
+    meetings = filed.withColumnRenamed("id", "of").join(asked, groups).select("of", "id")
+    assert meetings.count() == meetings.distinct().count() == 500 * 2000
+
+
 def test_few_vectors_are_all_found(spark):
     rows = [(0, [1.0, 0.0], ""), (1, [-1.0, 0.0], ""), (2, [0.0, 1.0], ""), (2, [0.0, 1.0], "")]
     found = neighbours.nearest_neighbours(table(spark, rows), "id % 20 = 0").orderBy("rank").collect()
