@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import language, packing, pii, quality, queries, simhash
+from tallyspark.llm.batches import free_name
 from tallyspark.session import stored
 
 
@@ -26,10 +27,20 @@ def keep_good_texts(spark: SparkSession, documents: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Of near-duplicate documents, keep the one with the smallest id."""
-    groups = simhash.near_duplicates(documents)
-    copies = groups.filter("id <> component").select(F.col("id").alias("doc_id")).distinct()
-    return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
+    """Of near-duplicate documents, keep one row with the smallest id.
+
+    Ids may be missing, repeated or used for several texts, so rows are told
+    apart by a number of their own.
+    """
+    number = free_name(documents, "row_number")
+    # stored, because the numbers would change if they were computed again
+    numbered = stored(documents.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicates(numbered, number).select("id", "component")
+    ids = numbered.select(F.col(number).alias("id"), F.struct(F.col("doc_id").isNull(), "doc_id", F.col(number).alias("number")).alias("place"))
+    members = stored(groups.join(ids, "id"), "group-members")
+    kept = members.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("size")).filter("size > 1")
+    copies = members.join(kept, "component").filter("id <> first.number").select(F.col("id").alias(number))
+    return numbered.join(copies, number, "left_anti").select(*documents.columns)
 
 
 def hide_personal_data(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -17,3 +17,12 @@ def test_pipeline_packs_good_texts_once_and_drops_the_rest(spark, scratch):
     empty = spark.createDataFrame([], schema)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, scratch).count() == 0
+
+
+def test_one_copy_stays_though_ids_are_repeated_missing_or_reused(documents, spark, scratch):
+    chance = random.Random(4)
+    a, b, c, d = (" ".join(str(chance.random()) for _ in range(60)) for _ in range(4))
+    # id 7 stands for a copy of a and for c, which has no copy
+    rows = [(5, a), (5, a), (7, a), (7, c), (None, b), (None, b), (None, d), (9, d)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, documents(rows), scratch).collect()
+    assert sorted((r.text, r.doc_id or 0) for r in kept) == sorted([(a, 5), (b, 0), (c, 7), (d, 9)])
