@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import bpe, language, maxent, neighbours, packing, pii, quality, simhash, toxicity, warc
+from tallyspark.llm import bpe, centroids, language, maxent, mixing, neighbours, packing, pii, quality, simhash, toxicity, warc
 from tallyspark.session import stored
 
 
@@ -120,3 +120,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         "refers_to",
     )
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, weighted 5, 2 and 1 in turn."""
+    found = mixing.mix_sources(read(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source", "copies")
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster and squared distance to its centroid, with the sums of these."""
+    return centroids.with_inertia(*centroids.cluster_vectors(read(spark, folder, "embeddings"))).withColumnRenamed("id", "vec_id")
