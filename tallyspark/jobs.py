@@ -22,6 +22,7 @@ from tallyspark.plans import (
     inserts,
     learning,
     loading,
+    pricing,
     publishing,
     reports,
     sample_rows,
@@ -116,6 +117,7 @@ delivery_cost_by_client = _store_job(analytics.delivery_cost_by_client)
 stock_shortfall = _store_job(analytics.stock_shortfall)
 idle_clients = _store_job(analytics.idle_clients)
 duplicate_company_names = _store_job(analytics.duplicate_company_names)
+similar_company_names = _store_job(analytics.similar_company_names)
 discount_impact_by_month = _store_job(analytics.discount_impact_by_month)
 payment_mix_by_product = _store_job(analytics.payment_mix_by_product)
 first_and_last_purchase = _store_job(analytics.first_and_last_purchase)
@@ -129,6 +131,11 @@ client_identity_clusters = _store_job(analytics.client_identity_clusters)
 allocate_stock_to_sales = _store_job(stock.allocate_stock_to_sales)
 product_abc_classes = _store_job(stock.product_abc_classes)
 
+
+def sales_at_listed_price(spark: SparkSession, folder: str) -> DataFrame:
+    return pricing.sales_at_listed_price(read_store(spark, folder), read_table(spark, folder, S.PRODUCT_INSERTS))
+
+
 # Approximate aggregates
 
 approx_distinct_buyers_per_product = _store_job(approx.approx_distinct_buyers_per_product)

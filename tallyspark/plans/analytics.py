@@ -19,6 +19,7 @@ from tallyspark.functions.money import gross_amount, gross_sum, net_amount, net_
 from tallyspark.functions.text import account_key, name_key, phone_key
 from tallyspark.operators.graph import connected_components
 from tallyspark.operators.sequence import rows_strictly_before
+from tallyspark.operators.similarity import similar_texts
 from tallyspark.session import shared_folder
 from tallyspark.schema import CASH, GROSS_SUM_TYPE, NET_SUM_TYPE, NON_CASH
 from tallyspark.sources.store import Store
@@ -192,6 +193,13 @@ def duplicate_company_names(store: Store) -> DataFrame:
     )
 
 
+def similar_company_names(store: Store) -> DataFrame:
+    """Pairs of different name keys at most two typing errors apart, which may mean the same client."""
+    names = store.clients.select("company_name").filter(F.col("company_name").isNotNull()).distinct()
+    pairs = similar_texts(names.select(name_key("company_name").alias("name_key")), "name_key")
+    return pairs.select(F.col("text_a").alias("name_a"), F.col("text_b").alias("name_b"), "edits")
+
+
 def discount_impact_by_month(store: Store) -> DataFrame:
     """Per month: revenue given away by discounts and how many sales had none."""
     sales = priced_sales(store.sales.filter(F.col("sale_date").isNotNull()), store.products)

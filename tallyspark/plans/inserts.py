@@ -184,10 +184,12 @@ SELECT batch_id, line_no, received_at, sale_date, client_id, product_id, quantit
 FROM x
 """
 
+PRODUCT_MONEY_SQL = _money_sql("price", 10)
+
 COERCE_PRODUCT_INSERTS_SQL = f"""
 WITH x AS (
   SELECT batch_id, line_no, received_at, product_name, price AS raw_price, stock_quantity AS raw_stock,
-         {_money_sql('price', 10)} AS price, {_INT_SQL.format(c='stock_quantity')} AS stock_quantity
+         {PRODUCT_MONEY_SQL} AS price, {_INT_SQL.format(c='stock_quantity')} AS stock_quantity
   FROM product_inserts)
 SELECT batch_id, line_no, received_at, product_name, price, stock_quantity,
        list_sort(list_filter([
