@@ -16,9 +16,12 @@ from tallyspark import schema as S
 from tallyspark.plans import (
     analytics,
     approx,
+    buyers,
     catalog,
     checks,
     corrections,
+    demand,
+    feeds,
     inserts,
     learning,
     loading,
@@ -26,9 +29,11 @@ from tallyspark.plans import (
     publishing,
     reports,
     sample_rows,
+    sequences,
     stock,
 )
 from tallyspark.session import new_work_folder
+from tallyspark.streaming import corrections as stream_corrections
 from tallyspark.streaming import ingest
 from tallyspark.streaming.ingest import LineSource
 from tallyspark.sources.store import read_store, read_table
@@ -123,6 +128,9 @@ payment_mix_by_product = _store_job(analytics.payment_mix_by_product)
 first_and_last_purchase = _store_job(analytics.first_and_last_purchase)
 repeat_purchase_intervals = _store_job(analytics.repeat_purchase_intervals)
 cohort_retention = _store_job(analytics.cohort_retention)
+client_buying_periods = _store_job(analytics.client_buying_periods)
+demand_change_points = _store_job(demand.demand_change_points)
+frequent_purchase_sequences = _store_job(sequences.frequent_purchase_sequences)
 running_client_spend = _store_job(analytics.running_client_spend)
 client_rfm_scores = _store_job(analytics.client_rfm_scores)
 sales_cube_kind_payment_delivery = _store_job(analytics.sales_cube_kind_payment_delivery)
@@ -143,6 +151,13 @@ approx_daily_distinct_clients = _store_job(approx.approx_daily_distinct_clients)
 approx_net_amount_quantiles_by_month = _store_job(approx.approx_net_amount_quantiles_by_month)
 approx_top_clients_by_sales = _store_job(approx.approx_top_clients_by_sales)
 
+
+def distinct_buyers_in_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    path = new_work_folder(spark, "daily-buyers")
+    buyers.add_daily_buyers(read_table(spark, folder, S.SALES), path)
+    return buyers.distinct_buyers(spark, path)
+
+
 # Insert batches
 
 
@@ -223,6 +238,16 @@ def merge_sale_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.merge_sale_corrections(spark, read_table(spark, folder, S.SALE_LINE_VERSIONS), path)
 
 
+def monthly_revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    versions = read_table(spark, folder, S.SALE_LINE_VERSIONS)
+    return corrections.monthly_revenue_restatements(versions, read_table(spark, folder, S.PRODUCTS))
+
+
+def apply_store_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    lines, requests = (read_table(spark, folder, name) for name in (S.SALE_INSERTS, S.REMOVAL_REQUESTS))
+    return feeds.apply_store_feeds(spark, read_store(spark, folder), lines, requests, new_work_folder(spark, "store-versions"))
+
+
 def publish_valid_store(spark: SparkSession, folder: str) -> DataFrame:
     return publishing.publish_valid_store(spark, read_store(spark, folder), new_work_folder(spark, "valid-store"))
 
@@ -301,6 +326,11 @@ def stream_payment_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stream_correction_delays(spark: SparkSession, folder: str) -> DataFrame:
+    source = LineSource(folder, pattern=f"{S.SALE_LINE_VERSIONS}.parque[t]", schema=S.SALE_LINE_VERSIONS_SCHEMA)
+    return stream_corrections.correction_delays(spark, source, *_stream_folders(spark, "stream-delays"))
+
+
 def restartable_sale_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = _warehouse(spark, folder, "stream-ingest")
     checkpoint = new_work_folder(spark, "stream-ingest-checkpoint")
@@ -313,3 +343,4 @@ client_segments = _store_job(learning.client_segments)
 payment_method_classifier = _store_job(learning.payment_method_classifier)
 daily_revenue_forecast = _store_job(learning.daily_revenue_forecast)
 product_recommendations = _store_job(learning.product_recommendations)
+days_to_next_purchase = _store_job(learning.days_to_next_purchase)

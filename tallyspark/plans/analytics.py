@@ -248,6 +248,22 @@ def first_and_last_purchase(store: Store) -> DataFrame:
     )
 
 
+def client_buying_periods(store: Store, most_days_apart: int = 30) -> DataFrame:
+    """Each client's periods of regular buying: purchase days with at most ``most_days_apart`` days between them."""
+    sales = store.sales.distinct().filter(F.col("client_id").isNotNull() & F.col("sale_date").isNotNull())
+    # per day first: a client's periods are then found among no more rows than the calendar has days
+    days = sales.groupBy("client_id", "sale_date").agg(F.count(F.lit(1)).alias("sales"), F.sum("quantity").alias("units"))
+    # half a day more, so that it doesn't matter whether sessions that just touch are merged
+    period = F.session_window(F.col("sale_date").cast("timestamp_ntz"), f"{most_days_apart} days 12 hours")
+    return days.groupBy("client_id", period).agg(
+        F.min("sale_date").alias("first_day"),
+        F.max("sale_date").alias("last_day"),
+        F.count(F.lit(1)).alias("purchase_days"),
+        F.sum("sales").alias("sales"),
+        F.sum("units").alias("units"),
+    ).drop("session_window")
+
+
 def cohort_retention(store: Store) -> DataFrame:
     """Clients by month of first purchase, and how many of them buy in each later month.
 
@@ -640,3 +656,13 @@ SELECT c.cohort_month, CAST(datediff('month', c.cohort_month, a.month) AS INTEGE
        COUNT(*) AS clients
 FROM a JOIN c USING (client_id) GROUP BY ALL
 """
+
+CLIENT_BUYING_PERIODS_SQL = """
+WITH d AS (SELECT client_id, sale_date, count(*) AS n, sum(quantity) AS q FROM (SELECT DISTINCT * FROM store_sales)
+           WHERE client_id IS NOT NULL AND sale_date IS NOT NULL GROUP BY ALL),
+b AS (SELECT *, CASE WHEN sale_date - lag(sale_date) OVER w <= 30 THEN 0 ELSE 1 END AS starts FROM d
+      WINDOW w AS (PARTITION BY client_id ORDER BY sale_date)),
+p AS (SELECT *, sum(starts) OVER (PARTITION BY client_id ORDER BY sale_date) AS period FROM b)
+SELECT client_id, min(sale_date), max(sale_date), count(*), CAST(sum(n) AS BIGINT), CAST(sum(q) AS BIGINT)
+FROM p GROUP BY client_id, period
+"""

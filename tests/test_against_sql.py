@@ -8,13 +8,16 @@ from tallyspark.plans import (
     catalog,
     checks,
     corrections,
+    feeds,
     inserts,
     loading,
+    pricing,
     publishing,
     reports,
     sample_rows,
     stock,
 )
+from tallyspark.streaming import corrections as stream_corrections
 from tallyspark.streaming import ingest
 from tallyspark.sources.store import read_store, read_table
 
@@ -55,6 +58,7 @@ STORE_PLANS = {
     "payment_mix_by_product": (analytics.payment_mix_by_product, analytics.PAYMENT_MIX_BY_PRODUCT_SQL),
     "first_and_last_purchase": (analytics.first_and_last_purchase, analytics.FIRST_AND_LAST_PURCHASE_SQL),
     "repeat_purchase_intervals": (analytics.repeat_purchase_intervals, analytics.REPEAT_PURCHASE_INTERVALS_SQL),
+    "client_buying_periods": (analytics.client_buying_periods, analytics.CLIENT_BUYING_PERIODS_SQL),
     "cohort_retention": (analytics.cohort_retention, analytics.COHORT_RETENTION_SQL),
     "running_client_spend": (analytics.running_client_spend, analytics.RUNNING_CLIENT_SPEND_SQL),
     "client_rfm_scores": (analytics.client_rfm_scores, analytics.CLIENT_RFM_SCORES_SQL),
@@ -110,6 +114,10 @@ JOBS = {
     "export_store_snapshot": (jobs.export_store_snapshot, catalog.EXPORT_STORE_SNAPSHOT_SQL),
     "insert_sample_rows": (jobs.insert_sample_rows, sample_rows.INSERT_SAMPLE_ROWS_SQL),
     "merge_sale_corrections": (jobs.merge_sale_corrections, corrections.MERGE_SALE_CORRECTIONS_SQL),
+    "monthly_revenue_restatements": (jobs.monthly_revenue_restatements, corrections.MONTHLY_REVENUE_RESTATEMENTS_SQL),
+    "sales_at_listed_price": (jobs.sales_at_listed_price, pricing.SALES_AT_LISTED_PRICE_SQL),
+    "apply_store_feeds": (jobs.apply_store_feeds, feeds.APPLY_STORE_FEEDS_SQL),
+    "stream_correction_delays": (jobs.stream_correction_delays, stream_corrections.CORRECTION_DELAYS_SQL),
     "publish_valid_store": (jobs.publish_valid_store, publishing.PUBLISH_VALID_STORE_SQL),
     "scan_relation": (jobs.scan_relation, catalog.SCAN_RELATION_SQL),
     "stream_payment_summary": (jobs.stream_payment_summary, loading.STREAM_PAYMENT_SUMMARY_SQL),
