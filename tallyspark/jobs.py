@@ -37,7 +37,7 @@ from tallyspark.streaming import corrections as stream_corrections
 from tallyspark.streaming import ingest
 from tallyspark.streaming.ingest import LineSource
 from tallyspark.sources.store import read_store, read_table
-from tallyspark.sources.warehouse import Warehouse, overlay_warehouse
+from tallyspark.sources.warehouse import Warehouse, create_store_tables, overlay_warehouse
 
 # Catalog database the store's tables, views and functions are registered in.
 STORE_DATABASE = "store"
@@ -198,15 +198,16 @@ def append_product_inserts(spark: SparkSession, folder: str) -> DataFrame:
     return loading.append_product_inserts(spark, warehouse, read_table(spark, folder, S.PRODUCT_INSERTS))
 
 
+def _sql_store(spark: SparkSession, folder: str) -> str:
+    """A new catalog database whose tables start as those in ``folder``."""
+    database = f"{STORE_DATABASE}_{uuid.uuid4().hex}"
+    create_store_tables(spark, database, read_store(spark, folder), new_work_folder(spark, "sql-store"))
+    return database
+
+
 def load_store_batches(spark: SparkSession, folder: str) -> DataFrame:
-    warehouse = _warehouse(spark, folder, "store-load")
-    return loading.load_store_batches(
-        spark,
-        warehouse,
-        read_table(spark, folder, S.CLIENT_INSERTS),
-        read_table(spark, folder, S.PRODUCT_INSERTS),
-        read_table(spark, folder, S.SALE_INSERTS),
-    )
+    lines = [read_table(spark, folder, name) for name in (S.CLIENT_INSERTS, S.PRODUCT_INSERTS, S.SALE_INSERTS)]
+    return loading.load_store_batches(spark, _sql_store(spark, folder), *lines)
 
 
 def load_sales_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,9 +254,7 @@ def publish_valid_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def insert_sample_rows(spark: SparkSession, folder: str) -> DataFrame:
-    database = f"{STORE_DATABASE}_{uuid.uuid4().hex}"
-    sample_rows.create_store_tables(spark, database, read_store(spark, folder), new_work_folder(spark, "sql-store"))
-    return sample_rows.insert_sample_rows(spark, database)
+    return sample_rows.insert_sample_rows(spark, _sql_store(spark, folder))
 
 
 def scan_relation(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,8 @@ writer what it wrote (read back), a registration what it registered.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from tallyspark.operators import relational as R
 from tallyspark.plans import catalog, inserts, loading
 from tallyspark.session import new_work_folder
 from tallyspark.sources.store import Store, read_store, read_table
-from tallyspark.sources.warehouse import overlay_warehouse
+from tallyspark.sources.warehouse import create_store_tables, overlay_warehouse
 
 
 def _store(spark: SparkSession, folder: str) -> Store:
@@ -207,23 +209,18 @@ def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the product insert lines (coerced, new ids) and read the table back."""
-    warehouse = overlay_warehouse(folder, new_work_folder(spark, "append"))
-    table = warehouse.table(S.PRODUCTS)
-    lines = inserts.coerce_product_lines(read_table(spark, folder, S.PRODUCT_INSERTS))
-    table.append(inserts.assign_ids(lines.drop("coercion_failures"), "product_id", inserts.next_id(table.read(spark), "product_id")))
+    """Append the product insert lines (coerced, fitted names, new ids) and read the table back."""
+    table = overlay_warehouse(folder, new_work_folder(spark, "append")).table(S.PRODUCTS)
+    table.append(inserts.product_rows_from_lines(read_table(spark, folder, S.PRODUCT_INSERTS), table.read(spark)))
     return table.read(spark)
 
 
 def load_tables(spark: SparkSession, folder: str) -> DataFrame:
-    warehouse = overlay_warehouse(folder, new_work_folder(spark, "load"))
-    return loading.load_store_batches(
-        spark,
-        warehouse,
-        read_table(spark, folder, S.CLIENT_INSERTS),
-        read_table(spark, folder, S.PRODUCT_INSERTS),
-        read_table(spark, folder, S.SALE_INSERTS),
-    )
+    """Create the store's catalog tables, load the insert lines that keep every rule, and count the rows by SQL."""
+    database = f"store_{uuid.uuid4().hex}"
+    create_store_tables(spark, database, read_store(spark, folder), new_work_folder(spark, "load"))
+    lines = [read_table(spark, folder, name) for name in (S.CLIENT_INSERTS, S.PRODUCT_INSERTS, S.SALE_INSERTS)]
+    return loading.load_store_batches(spark, database, *lines)
 
 
 def scan_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A store database that SQL users can insert into, and a few sample rows inserted that way."""
+"""A few sample rows, inserted into the store's tables by SQL."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark import schema as S
 from tallyspark.plans.inserts import next_id
-from tallyspark.sources.store import Store
 
 # The sample rows of each table.  Their ids count from 1; :clients, :products and
 # :sales are the largest ids stored before, which are added to them.
@@ -49,14 +48,6 @@ SELECT :sales + id, day, :clients + client, :products + product, quantity, disco
 }
 
 
-def create_store_tables(spark: SparkSession, database: str, store: Store, location: str) -> None:
-    """Create the database and its three tables if absent; new tables start with the rows of ``store``."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    for name in S.STORED_TABLES:
-        if not spark.catalog.tableExists(f"{database}.{name}"):
-            store.table(name).write.format("parquet").saveAsTable(f"{database}.{name}")
-
-
 def insert_sample_rows(spark: SparkSession, database: str) -> DataFrame:
     """Insert the sample rows by SQL, under ids that follow the stored ones, and report each table's rows and new ids."""
     last = {name: next_id(spark.table(f"{database}.{name}"), S.PRIMARY_KEYS[name]) - 1 for name in S.STORED_TABLES}

@@ -1,13 +1,15 @@
 """SQL surface (views, table functions, named reports, export) and the loaders' write behaviour."""
 
 import datetime as dt
+import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyspark import schema as S
 from tallyspark.plans import catalog, checks, loading, reports
-from tallyspark.sources.warehouse import Warehouse, overlay_warehouse
+from tallyspark.sources.warehouse import Warehouse, create_store_tables, overlay_warehouse
 
 from .conftest import SEED_CLIENTS, SEED_PRODUCTS, SEED_SALES
 
@@ -90,24 +92,47 @@ def client_line(batch, line_no, kind=S.LEGAL_ENTITY):
     return (batch, line_no, dt.datetime(2024, 12, 1, 8), "Нова фірма", kind, None, "0501234567", None, None)
 
 
-def test_store_load_is_all_or_nothing(spark, seeded_warehouse):
+def test_store_load_is_all_or_nothing(spark, seed, scratch):
+    create_store_tables(spark, "loadstore", seed, scratch)
+    load = lambda *lines: {r.table_name: r for r in loading.load_store_batches(spark, "loadstore", *lines).collect()}
     products = spark.createDataFrame([(1, 1, dt.datetime(2024, 12, 1, 8), "Новий товар", 19.995, 4)],
                                      S.PRODUCT_INSERTS_SCHEMA)
     bad_clients = spark.createDataFrame([client_line(1, 1), client_line(1, 2, kind="other")], S.CLIENT_INSERTS_SCHEMA)
     sales = spark.createDataFrame([line(2, 1), line(2, 1)], S.SALE_INSERTS_SCHEMA)
-    out = {r.table_name: r for r in loading.load_store_batches(spark, seeded_warehouse, bad_clients, products, sales, "loadstore").collect()}
+    out = load(bad_clients, products, sales)
     assert out[S.CLIENTS].lines_rejected == 1 and all(r.rows_written == 0 for r in out.values())
-    assert seeded_warehouse.table(S.CLIENTS).read(spark).count() == 4
+    assert spark.table("loadstore.store_clients").count() == 4
 
-    good_clients = spark.createDataFrame([client_line(1, 1)], S.CLIENT_INSERTS_SCHEMA)
-    out = {r.table_name: r for r in loading.load_store_batches(spark, seeded_warehouse, good_clients, products, sales, "loadstore").collect()}
+    out = load(spark.createDataFrame([client_line(1, 1)], S.CLIENT_INSERTS_SCHEMA), products, sales)
     assert [out[t].rows_written for t in S.STORED_TABLES] == [1, 1, 2]
-    stored = seeded_warehouse.store(spark)
-    assert sorted(r.client_id for r in stored.clients.collect()) == [1, 2, 3, 4, 5]
-    assert sorted(r.sale_id for r in stored.sales.collect())[-2:] == [11, 12]
-    assert [r.price for r in stored.products.filter("product_id = 11").collect()] == [
-        __import__("decimal").Decimal("20.00")
-    ]
+    ids = lambda name, key: sorted(r[0] for r in spark.table(f"loadstore.{name}").select(key).collect())
+    assert ids(S.CLIENTS, "client_id") == [1, 2, 3, 4, 5] and ids(S.SALES, "sale_id")[-2:] == [11, 12]
+    assert spark.sql("SELECT price FROM loadstore.store_products WHERE product_id = 11").first()[0] == Decimal("20.00")
+    spark.sql("DROP DATABASE loadstore CASCADE")
+
+
+def test_sql_users_insert_into_every_table_after_a_load(spark):
+    lines = [spark.createDataFrame([], S.SCHEMAS[name]) for name in (S.CLIENT_INSERTS, S.PRODUCT_INSERTS, S.SALE_INSERTS)]
+    for database in ("firststore", "secondstore"):
+        loading.load_store_batches(spark, database, *lines)  # creates database and tables
+        for name in S.STORED_TABLES:
+            columns = ", ".join("NULL" for _ in S.SCHEMAS[name])
+            spark.sql(f"INSERT INTO {database}.{name} VALUES ({columns})")
+            assert spark.table(f"{database}.{name}").count() == 1
+    for database in ("firststore", "secondstore"):
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
+def test_one_store_is_registered_after_another(spark, seeded_warehouse, data_dir, scratch):
+    snapshot = overlay_warehouse(f"{data_dir}/sf0.001", f"{scratch}/snapshot")
+    for warehouse in (seeded_warehouse, snapshot, seeded_warehouse):
+        warehouse.register(spark, "turnstore")
+        assert spark.table("turnstore.store_clients").count() == warehouse.table(S.CLIENTS).read(spark).count()
+
+
+def test_reading_writes_nothing(spark, scratch):
+    assert Warehouse(root=f"{scratch}/none").store(spark).sales.count() == 0
+    assert not os.path.exists(f"{scratch}/none")
 
 
 def test_cascade_leaves_no_dangling_reference(spark, edge, scratch):

@@ -10,6 +10,7 @@ from tallyspark.functions.text import normalize_name
 from tallyspark.operators.sequence import running_total
 from tallyspark.plans import checks, corrections, publishing, reports, sample_rows, stock
 from tallyspark.sources.store import Store, read_store, read_table
+from tallyspark.sources.warehouse import create_store_tables
 
 from .conftest import SEED_CLIENTS, SEED_PRODUCTS, SEED_SALES, make_store
 
@@ -83,8 +84,8 @@ def test_history_by_name_ignores_spelling(spark, data_dir):
 
 def test_sample_sales_refer_to_sample_rows(spark, scratch):
     store = make_store(spark, SEED_CLIENTS, SEED_PRODUCTS, SEED_SALES)
-    sample_rows.create_store_tables(spark, "sample_store", store, scratch)
-    sample_rows.create_store_tables(spark, "sample_store", store, scratch)
+    create_store_tables(spark, "sample_store", store, scratch)
+    create_store_tables(spark, "sample_store", store, scratch)
     sample_rows.insert_sample_rows(spark, "sample_store")
     tables = {t: spark.table(f"sample_store.{t}") for t in S.STORED_TABLES}
     assert {t: tables[t].schema.simpleString() for t in tables} == {t: S.SCHEMAS[t].simpleString() for t in tables}
