@@ -43,11 +43,13 @@ def report_view_statements(db: str) -> dict[str, str]:
     """CREATE OR REPLACE VIEW statements of the three report views, English and labelled."""
     db = _checked_name(db)
     s, c, p = _distinct(db, S.SALES), _distinct(db, S.CLIENTS), _distinct(db, S.PRODUCTS)
-    lines = f"""
-        SELECT s.sale_id, s.sale_date, c.company_name, p.product_name, s.quantity, s.discount,
-               s.payment_method, s.delivery_needed, s.delivery_cost,
-               CAST(ROUND({_money_sql(True)}, 2) AS DECIMAL(38,2)) AS total_amount
-        FROM {s} s JOIN {c} c ON s.client_id = c.client_id JOIN {p} p ON s.product_id = p.product_id"""
+
+    def lines(clients: str) -> str:
+        return f"""{', '.join(S.SALE_REPORT_LABELS)}
+        FROM (SELECT s.*, c.*, p.product_name, CAST(ROUND({_money_sql(True)}, 2) AS DECIMAL(38,2)) AS total_amount
+              FROM {s} s JOIN {clients} c ON s.client_id = c.id JOIN {p} p ON s.product_id = p.product_id)"""
+
+    named = f"(SELECT client_id AS id, company_name FROM {c})"
     # Distinct client names ranked in the Unicode collation (range partitioned,
     # sorted within partitions, position as order), so rows sort by a long.
     name_order = f"""
@@ -60,17 +62,20 @@ def report_view_statements(db: str) -> dict[str, str]:
                           FROM {c} WHERE company_name IS NOT NULL)
                     SORT BY _class)) o
         ON k._class = o._class"""
+    # The order comes along with the clients, and sales are counted before the join: neither
+    # view shuffles sale lines by company name or gathers a large client's lines.
+    ordered = f"""(SELECT k.client_id AS id, k.company_name, n._order
+                   FROM {c} k LEFT JOIN ({name_order}) n ON k.company_name = n.company_name)"""
     views = {
         "cash_sales": f"""
-        SELECT l.* FROM ({lines}
-        WHERE s.payment_method = '{S.CASH}') l
-        LEFT JOIN ({name_order}) n ON l.company_name = n.company_name
-        ORDER BY n._order ASC NULLS LAST, l.sale_id, l.product_name""",
-        "delivery_sales": f"{lines}\n        WHERE s.delivery_needed",
+        SELECT {lines(ordered)}
+        WHERE payment_method = '{S.CASH}'
+        ORDER BY _order ASC NULLS LAST, sale_id, product_name""",
+        "delivery_sales": f"SELECT {lines(named)}\n        WHERE delivery_needed",
         "client_purchase_counts": f"""
-        SELECT k.client_id, k.company_name, COUNT(s.sale_id) AS purchase_count
-        FROM (SELECT DISTINCT client_id, company_name FROM {c}) k LEFT JOIN {s} s ON k.client_id = s.client_id
-        GROUP BY k.client_id, k.company_name
+        SELECT k.client_id, k.company_name, COALESCE(n.sales, 0) AS purchase_count
+        FROM (SELECT DISTINCT client_id, company_name FROM {c}) k
+        LEFT JOIN (SELECT client_id, COUNT(sale_id) AS sales FROM {s} GROUP BY client_id) n ON k.client_id = n.client_id
         ORDER BY purchase_count DESC, k.client_id""",
     }
     labelled = {
