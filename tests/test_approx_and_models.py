@@ -1,6 +1,7 @@
 """Approximate aggregates within their bounds, clusters and name groups against brute force, models by held-out checks."""
 
 import unicodedata
+from bisect import bisect_left, bisect_right
 from collections import Counter
 
 import pytest
@@ -49,8 +50,31 @@ def test_heavy_clients_keep_ids_beyond_double_precision(store):
 
 
 def test_quantiles_are_values_of_the_month_near_the_exact_rank(store):
-    out = approx.approx_net_amount_quantiles_by_month(store).orderBy("month").limit(3).collect()
-    assert out and all(r.p50 <= r.p90 <= r.p99 for r in out)
+    priced = store.sales.distinct().join(store.products.distinct().select("product_id", "price"), "product_id")
+    net = F.round(F.expr("price * quantity * (100 - discount) * 0.01BD"), 2).alias("net")
+    amounts = {}
+    for month, value in priced.select(F.trunc("sale_date", "month"), net).dropna().collect():
+        amounts.setdefault(month, []).append(value)
+    found = approx.approx_net_amount_quantiles_by_month(store).collect()
+    assert {r.month for r in found} == set(amounts)
+    for r in found:
+        month = sorted(amounts[r.month])
+        for share, value in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            place = share * len(month)
+            assert bisect_left(month, value) - 2 <= place <= bisect_right(month, value) + 2
+
+
+def test_daily_distinct_clients_are_near_the_exact_count(store):
+    exact = {r[0]: r[1] for r in store.sales.filter("sale_date is not null").groupBy("sale_date").agg(F.countDistinct("client_id")).collect()}
+    found = {r.sale_date: r.clients for r in approx.approx_daily_distinct_clients(store).collect()}
+    assert found.keys() == exact.keys()
+    assert sum(abs(found[d] - exact[d]) <= max(1, 0.06 * exact[d]) for d in exact) >= 0.95 * len(exact)
+
+
+def test_models_return_no_rows_for_an_empty_store(store):
+    empty = Store(store.clients.limit(0), store.products.limit(0), store.sales.limit(0))
+    for model in (learning.client_segments, learning.payment_method_classifier, learning.daily_revenue_forecast, learning.product_recommendations):
+        assert model(empty).count() == 0
 
 
 def test_identity_clusters_match_union_find(store):
