@@ -2,9 +2,10 @@
 
 Texts longer than the longest sequence are cut into pieces.  Pieces are placed
 longest first, each into the open sequence that it fills best.  If none has
-room, a new one is opened at the length that costs least per token it can still
-be filled with.  At the end every sequence shrinks to the shortest permitted
-length that holds its contents.
+room, a new one is opened.  For every permitted length it is worked out how far the
+pieces still to place could fill it, and the length that costs least per token,
+padding included, is taken.  At the end every sequence shrinks to the shortest
+permitted length that holds its contents.
 
 Groups of texts, dealt by a hash of their ids, are packed independently; each is
 large enough that its few unfinished sequences don't matter.
@@ -65,23 +66,52 @@ class _Rooms:
         return room, number
 
 
+class _Waiting:
+    """How many pieces of each size are still to be placed."""
+
+    def __init__(self, sizes: np.ndarray, most: int):
+        self.counts = np.bincount(sizes, minlength=most + 1).tolist()
+        self.counts[0] = 0
+        # the largest size with pieces up to each size; a size that runs out points to the one below
+        self.below = list(range(most + 1))
+
+    def largest(self, room: int) -> int:
+        """The largest size of at most ``room`` with pieces, 0 if there is none."""
+        path = []
+        while room and not self.counts[room]:
+            path.append(room)
+            room = self.below[room] if self.below[room] != room else room - 1
+        for size in path:
+            self.below[size] = room
+        return room
+
+    def fill(self, length: int, first: int) -> int:
+        """Tokens in a sequence that takes ``first`` and then the largest pieces that fit."""
+        room, size = length - first, first
+        while size := self.largest(min(room, size)):
+            room -= size * min(room // size, self.counts[size] - (size == first))
+            size -= 1
+        return length - room
+
+
 def pack(sizes: np.ndarray, costs: Mapping[int, float]) -> tuple[np.ndarray, np.ndarray]:
     """(sequence of each piece, length of each sequence); sizes run from 0 to the longest permitted length."""
     lengths = sorted(costs)
     rooms = _Rooms(lengths[-1])
     placed = np.zeros(len(sizes), np.int64)
     used: list[int] = []
-    left = int(sizes.sum())
+    waiting = _Waiting(sizes, lengths[-1])
     for piece in np.argsort(-sizes, kind="stable").tolist():
         size = int(sizes[piece])
         if (found := rooms.take(size)) is None:
-            length = min((x for x in lengths if x >= size), key=lambda x: costs[x] / max(1, min(x, left)))
+            length = min((x for x in lengths if x >= size), key=lambda x: costs[x] / max(1, waiting.fill(x, size)))
             found = length, len(used)
             used.append(0)
         room, number = found
         placed[piece] = number
         used[number] += size
-        left -= size
+        if size:
+            waiting.counts[size] -= 1
         if room > size:
             rooms.add(room - size, number)
     return placed, np.array(lengths)[np.searchsorted(lengths, used)]

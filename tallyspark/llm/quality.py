@@ -2,17 +2,21 @@
 
 Each rule measures a share of a text that junk has more of: symbols, repeated
 lines, repeated word sequences or capitals.  Labelled texts
-that nothing was fitted on decide how strict a rule may be in each stratum, such
-as a language: a cutoff is allowed only if the exact binomial bound on the share
-of good texts it would reject stays below the limit.  All rules, cutoffs and
-strata are tested at once, so the permitted error is divided by their number, and
-the rules share the limit.  Without enough good texts a rule rejects nothing.
+that nothing was fitted on decide how strict the rules may be in each stratum, such
+as a language.  The rules are tightened step by step in a fixed order, and the exact
+binomial bound on the share of good texts that all of them together would reject
+must stay below the limit at every step.  The first step that fails ends the
+search; that order is what corrects for testing many steps, so the permitted error is
+divided by the number of strata only.  Strata with too few good texts to pass any
+step share one search.
 
 Everything is computed with DataFrame functions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +33,11 @@ RULES = {
     "capitals": "n_capitals / greatest(word_chars, 1)",
 }
 
-#: Cutoffs that are tried for every rule.
-CUTOFFS = [0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
+#: Cutoffs that are tried for every rule, from the loosest on.
+CUTOFFS = [0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2, 0.15, 0.1, 0.05, 0.02]
+
+#: The order in which rules are tightened: symbols tell most, so they go first; the others take turns.
+STEPS = [("symbols", c) for c in CUTOFFS] + [(rule, c) for c in CUTOFFS for rule in RULES if rule != "symbols"]
 
 #: Bits of a packed number that hold a word's position; the others hold a hash of the words that start there.
 POSITION_BITS = 24
@@ -111,30 +118,45 @@ def _likely_by_chance(rejected: str, good: str, limit: float) -> Column:
     )
 
 
+def _first_step(rule: str) -> Column:
+    """The first step at which a rule rejects a text; null if none does."""
+    places = F.array(*(F.lit(i) for i, (name, _) in enumerate(STEPS) if name == rule))
+    return F.get(places, F.size(F.filter(F.array(*map(F.lit, CUTOFFS)), lambda c: c >= F.expr(RULES[rule]))))
+
+
 def choose_cutoffs(counts: DataFrame, labels: DataFrame, most_rejected: float = 0.02, error: float = 0.05) -> DataFrame:
     """(stratum, one cutoff per rule) from the measured texts and (id, good) labels.
 
-    In every stratum at most a share ``most_rejected`` of good texts fails any
-    rule, with a chance of ``error`` that this is wrong anywhere.  A rule without
-    a safe cutoff has none (null).  Texts that fail the base rules are left out.
+    In every stratum with enough labels, at most a share ``most_rejected`` of good texts fails any
+    rule, with a chance of ``error`` that this is wrong anywhere.  For the strata with fewer labels
+    that holds of their texts taken together.  A rule without a safe cutoff has none (null).  Texts
+    that fail the base rules are left out.
     """
-    each = most_rejected / len(RULES)
-    values = F.array(*(F.struct(F.lit(name).alias("rule"), F.expr(value).cast("double").alias("value")) for name, value in RULES.items()))
+    strata = counts.select("stratum").distinct()
+    allowed = error / (strata.count() + 1)
+    enough = math.log(allowed) / math.log(1 - most_rejected)
     good = counts.filter(~base_failed()).join(labels.filter("good").select("id").distinct(), "id", "left_semi")
-    # how many of the cutoffs a value exceeds says which ones would reject the text
-    exceeded = F.size(F.filter(F.array(*map(F.lit, CUTOFFS)), lambda c: c < F.col("x.value")))
-    steps = good.select("stratum", F.explode(values).alias("x")).groupBy("stratum", F.col("x.rule").alias("rule"), exceeded.alias("step")).count()
+    first = F.least(*map(_first_step, RULES))
+    steps = stored(good.groupBy("stratum", first.alias("first")).agg(F.count("*").alias("texts")), "rejected-good-texts")
+    sizes = steps.groupBy("stratum").agg(F.sum("texts").alias("good"))
+    # strata without enough labels are searched as one, which has no name
+    groups = stored(strata.join(sizes, "stratum", "left").select("stratum", F.when(F.col("good") >= enough, F.col("stratum")).alias("group")), "strata")
     tested = (
-        steps.groupBy("stratum", "rule")
-        .agg(F.sum("count").alias("good"), F.collect_list(F.struct("step", "count")).alias("steps"))
-        .select("stratum", "rule", "good", "steps", F.posexplode(F.array(*map(F.lit, CUTOFFS))).alias("place", "cutoff"))
-        .withColumn("rejected", F.expr("aggregate(filter(steps, s -> s.step > place), 0L, (n, s) -> n + s.count)"))
+        steps.join(groups, "stratum")
+        .groupBy("group")
+        .agg(F.sum("texts").alias("good"), F.collect_list(F.struct("first", "texts")).alias("steps"))
+        .select("group", "good", "steps", F.explode(F.sequence(F.lit(0), F.lit(len(STEPS) - 1))).alias("step"))
+        .withColumn("rejected", F.expr("aggregate(filter(steps, s -> s.first <= step), 0L, (n, s) -> n + s.texts)"))
     )
-    tests = counts.agg(F.countDistinct("stratum").alias("strata")).select(F.greatest("strata", F.lit(1)) * (len(RULES) * len(CUTOFFS)))
-    allowed = error / tests.first()[0]
     # above the limit itself no bound can hold, and the sum would be long
-    safe = tested.filter(F.col("rejected") < F.col("good") * each).filter(_likely_by_chance("rejected", "good", each) <= allowed)
-    return safe.groupBy("stratum").pivot("rule", list(RULES)).agg(F.min("cutoff"))
+    by_chance = F.when(F.col("rejected") < F.col("good") * most_rejected, _likely_by_chance("rejected", "good", most_rejected)).otherwise(1.0)
+    ends = tested.groupBy("group").agg(F.coalesce(F.min(F.when(by_chance > allowed, F.col("step"))), F.lit(len(STEPS))).alias("end"))
+    cutoffs = [
+        F.get(F.array(*map(F.lit, CUTOFFS)), F.size(F.filter(F.array(*(F.lit(i) for i, (name, _) in enumerate(STEPS) if name == rule)), lambda i: i < F.col("end"))) - 1).alias(rule)
+        for rule in RULES
+    ]
+    found = ends.select(F.col("group").alias("of"), *cutoffs)
+    return groups.join(found, F.col("group").eqNullSafe(F.col("of"))).select("stratum", *RULES)
 
 
 def judged(counts: DataFrame, cutoffs: DataFrame) -> DataFrame:

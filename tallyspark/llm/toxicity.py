@@ -6,7 +6,9 @@ In training those probabilities come from models that were fitted without the
 text at hand, so later classifiers learn how far earlier ones can be trusted.
 
 The vocabulary is chosen from the labelled sample: words that marked
-and other texts use so differently that chance can't explain it.
+and other texts of the same language use so differently that chance can't explain
+it.  Every language has its share of the sample, so that a frequent one doesn't
+decide alone which words count.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.batches import LETTER_VALUES, hashed_words, sample_by_id, text_slices
+from tallyspark.session import stored
 
 FOLDS = 5
 
@@ -77,16 +80,20 @@ def _fit_linear(held: np.ndarray, target: np.ndarray, epochs: int = 250, decay:
     return weights
 
 
-def fit(rows: np.ndarray, words: np.ndarray, labels: np.ndarray, categories: Sequence[str], least_contrast: float = 6, most_words: int = 1000, least_limit: float = 0.15, seed: int = 3) -> Chain:
-    """Choose the vocabulary and fit the chain; ``labels`` has one column of 0 and 1 per category."""
+def fit(rows: np.ndarray, words: np.ndarray, labels: np.ndarray, strata: np.ndarray, categories: Sequence[str], least_contrast: float = 4, most_words: int = 1000, least_limit: float = 0.15, seed: int = 3) -> Chain:
+    """Choose the vocabulary and fit the chain; ``labels`` has one column of 0 and 1 per category, ``strata`` each text's language."""
     known, place = np.unique(words, return_inverse=True)
     contrast = np.zeros(len(known))
-    for marked in labels.T > 0:
-        share = marked.mean()
-        inside, all_texts = np.bincount(place, marked[rows], len(known)), np.bincount(place, minlength=len(known))
-        # how many standard deviations the marked texts among those with the word are from what chance would give
-        chance = all_texts * share * (1 - share) * (1 - all_texts / (len(labels) + 1))
-        contrast = np.maximum(contrast, np.abs(inside - all_texts * share) / np.sqrt(np.maximum(chance, 1)))
+    for stratum in np.unique(strata):
+        own = strata == stratum
+        inside_own = own[rows]
+        all_texts = np.bincount(place[inside_own], minlength=len(known))
+        for marked in labels.T > 0:
+            share = marked[own].mean()
+            inside = np.bincount(place[inside_own], marked[rows[inside_own]], len(known))
+            # how many standard deviations the marked texts among those with the word are from what chance would give
+            chance = all_texts * share * (1 - share) * (1 - all_texts / (own.sum() + 1))
+            contrast = np.maximum(contrast, np.abs(inside - all_texts * share) / np.sqrt(np.maximum(chance, 1)))
     chosen = np.sort(np.argsort(-contrast, kind="stable")[: min(most_words, int((contrast > least_contrast).sum()))])
     at = np.full(len(known), -1)
     at[chosen] = np.arange(len(chosen))
@@ -110,32 +117,38 @@ def fit(rows: np.ndarray, words: np.ndarray, labels: np.ndarray, categories: Seq
     return Chain(tuple(categories), known[chosen], tuple(weights), tuple(limits))
 
 
-def train(documents: DataFrame, labels: DataFrame, categories: Sequence[str], id_column: str = "doc_id", text_column: str = "text", texts: int = 5000) -> Chain:
+def train(
+    documents: DataFrame, labels: DataFrame, categories: Sequence[str], id_column: str = "doc_id", text_column: str = "text", stratum_column: str = "lang", texts: int = 5000
+) -> Chain:
     """Fit the chain on at most about ``texts`` labelled texts.
 
-    ``labels`` has an ``id`` and one column of 0 and 1 per category; texts with
-    any category and those without are drawn alike.  Rows with a missing label are left out.
+    ``labels`` has an ``id`` and one column of 0 and 1 per category.  Texts with any category and
+    those without are drawn alike, and from each language alike.  Rows with a missing label are left out.
     """
     complete = labels.select("id", *categories).dropna().dropDuplicates(["id"])
-    marked = complete.withColumn("marked", F.greatest(F.lit(0), *categories).cast("string"))
+    language = F.coalesce(F.col(stratum_column).cast("string"), F.lit(""))
+    languages = documents.select(F.col(id_column).cast("long").alias("id"), language.alias("stratum")).dropDuplicates(["id"])
+    marked = complete.join(languages, "id").withColumn("group", F.concat_ws(":", F.greatest(F.lit(0), *categories), "stratum"))
+    marked = stored(marked, "labelled-texts")
+    groups = max(1, marked.select("group").distinct().count())
     # the sample's size is bounded by the parameter, so it may go to every task
-    chosen = F.broadcast(sample_by_id(marked, "id", texts // 2, "marked").select(F.col("id").alias("of"), *(F.col(c).cast("int").alias(f"label_{i}") for i, c in enumerate(categories))))
+    chosen = F.broadcast(sample_by_id(marked, "id", max(1, texts // groups), "group").select(F.col("id").alias("of"), "stratum", *(F.col(c).cast("int").alias(f"label_{i}") for i, c in enumerate(categories))))
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    sample = rows.join(chosen, F.col("id") == F.col("of")).select("id", "text", F.array(*(f"label_{i}" for i in range(len(categories)))).alias("labels"))
+    sample = rows.join(chosen, F.col("id") == F.col("of")).select("id", "text", F.array(*(f"label_{i}" for i in range(len(categories)))).alias("labels"), "stratum")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column(1), 1):
                 words = words_held(part.data, part.offsets)[1]
                 one = batch.slice(part.start, 1)
-                yield pa.RecordBatch.from_arrays([one.column(0), one.column(2), pa.array([words.tobytes()])], ["id", "labels", "words"])
+                yield pa.RecordBatch.from_arrays([one.column(0), one.column(2), one.column(3), pa.array([words.tobytes()])], ["id", "labels", "stratum", "words"])
 
-    found = sorted(sample.mapInArrow(read, "id long, labels array<int>, words binary").collect(), key=lambda r: (r.id, r.words))
+    found = sorted(sample.mapInArrow(read, "id long, labels array<int>, stratum string, words binary").collect(), key=lambda r: (r.id, r.words))
     if not found:
         return Chain(tuple(categories), np.zeros(0, np.int64), tuple(np.r_[np.zeros(k), -30.0] for k in range(len(categories))), (0.5,) * len(categories))
     words = [np.frombuffer(r.words, np.int64) for r in found]
     rows = np.repeat(np.arange(len(found)), list(map(len, words)))
-    return fit(rows, np.concatenate(words), np.array([r.labels for r in found]), categories)
+    return fit(rows, np.concatenate(words), np.array([r.labels for r in found]), np.array([r.stratum for r in found]), categories)
 
 
 def score(documents: DataFrame, chain: Chain, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -94,12 +94,22 @@ def _long_values(extra: bytes, values: list[int]) -> list[int]:
 
 
 class Page(NamedTuple):
-    page_id: int
+    page_id: int | None
     url: str
     payload: bytes
     refers_to: int | None
 
 
+def page_name(page_id: int | None) -> str:
+    """A record's name for a page; pages without an id share the one that ends there."""
+    return f"<urn:page:{'' if page_id is None else page_id}>"
+
+
+def named_page(name: str | None) -> int | None:
+    number = (name or page_name(None))[len("<urn:page:") : -1]
+    return int(number) if number else None
+
+
 def record(page: Page) -> bytes:
     """A page as a WARC record: a response with its payload, or a revisit without."""
     digest = hashlib.sha256(page.payload).hexdigest()
@@ -108,7 +118,7 @@ def record(page: Page) -> bytes:
     block = http if revisit else http + page.payload
     headers = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<urn:page:{page.page_id}>",
+        "WARC-Record-ID": page_name(page.page_id),
         "WARC-Date": DATE,
         "WARC-Target-URI": "".join(c for c in page.url if c >= " "),
         "WARC-Payload-Digest": f"sha256:{digest}",
@@ -117,7 +127,7 @@ def record(page: Page) -> bytes:
     }
     if revisit:
         headers["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-        headers["WARC-Refers-To"] = f"<urn:page:{page.refers_to}>"
+        headers["WARC-Refers-To"] = page_name(page.refers_to)
     head = "".join(f"{name}: {value}\r\n" for name, value in headers.items())
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
@@ -206,7 +216,7 @@ def write_archives(pages: DataFrame, folder: str, pages_per_package: int = 20_00
     return stored(pages.select("id", "url", "payload", "refers_to").mapInArrow(write, "path string, pages long, bytes long"), "archives")
 
 
-def read_archives(archives: DataFrame, records_per_range: int = 2_000) -> DataFrame:
+def read_archives(archives: DataFrame, records_per_range: int = 2_000, bytes_per_task: int = 64 << 20) -> DataFrame:
     """Read the records of packages given as (path, bytes).
 
     Returns (id, record_type, refers_to, digest, payload).  Packages are first
@@ -236,20 +246,23 @@ def read_archives(archives: DataFrame, records_per_range: int = 2_000) -> DataFr
                         rows = []
                         for start, length in zip(starts[i : i + 200], lengths[i : i + 200]):
                             headers, payload = parse(_exactly(source, start, length))
-                            number, refers_to = (h and int(h[len("<urn:page:") : -1]) for h in (headers["WARC-Record-ID"], headers.get("WARC-Refers-To")))
+                            number, refers_to = (named_page(h) for h in (headers["WARC-Record-ID"], headers.get("WARC-Refers-To")))
                             rows.append((number, headers["WARC-Type"], refers_to, headers["WARC-Payload-Digest"].removeprefix("sha256:"), payload))
                         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     ranges = archives.select("path", "bytes").mapInArrow(list_ranges, "path string, starts array<long>, lengths array<long>")
     schema = "id long, record_type string, refers_to long, digest string, payload binary"
-    return ranges.repartition(F.xxhash64("path", F.element_at("starts", 1))).mapInArrow(read, schema)
+    # the ranges are a tiny table, which Spark would put into one task, but what they stand for is not
+    size = archives.agg(F.sum("bytes")).first()[0] or 0
+    tasks = max(int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // bytes_per_task)
+    return ranges.repartition(tasks, F.xxhash64("path", F.element_at("starts", 1))).mapInArrow(read, schema)
 
 
 def archive_pages(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
     """Write all pages to archives in the shared folder and read them back; see ``read_archives``.
 
     Null pages have an empty payload, null addresses an empty one.  Every row
-    gets a record of its own, repeated rows too.
+    gets a record of its own, repeated rows and those without an id too.
     """
     folder = new_work_folder(pages.sparkSession, "web-archives")
     folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"

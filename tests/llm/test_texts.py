@@ -11,6 +11,8 @@ import numpy as np
 import pytest
 import tiktoken
 
+from pyspark.sql import functions as F
+
 from tallyspark.llm import bpe, language, maxent, packing, pii, quality, toxicity
 from tallyspark.llm.batches import sample_by_id
 
@@ -105,6 +107,26 @@ def test_rules_need_enough_labels_and_spare_good_texts(documents, spark):
     assert quality.judge(documents([]), labels).count() == 0
 
 
+def test_every_language_has_cutoffs_and_rare_ones_share_theirs(spark):
+    strata = {"en": 3000, "es": 400, "it": 150, "pt": 150}
+    rows, i = [], 0
+    for stratum, texts in strata.items():
+        for k in range(texts):
+            # a tenth has symbols; one good text in two hundred repeats many lines
+            rows.append((i, stratum, 100, 500, 60 if k % 10 == 0 else 0, 10, 20, 15 if k % 200 == 1 else 0, 0))
+            i += 1
+    counts = spark.createDataFrame(rows, "id long, stratum string, n_words long, word_chars long, n_symbols long, n_capitals long, n_lines long, n_dup_lines long, n_repeat_words long")
+    labels = counts.select("id", (F.col("n_symbols") == 0).alias("good"))
+    cutoffs = quality.choose_cutoffs(counts, labels).collect()
+    assert {r.stratum for r in cutoffs} == set(strata) and all(r.symbols == 0.02 for r in cutoffs)
+    kept = quality.judged(counts, quality.choose_cutoffs(counts, labels)).join(labels, "id")
+    assert kept.filter("kept and not good").count() == 0
+    rejected = {r.stratum: r.share for r in kept.filter("good").groupBy("stratum").agg(F.avg(F.when(F.col("kept"), 0).otherwise(1)).alias("share")).collect()}
+    assert max(rejected.values()) <= 0.02
+    strict = quality.choose_cutoffs(counts, labels, most_rejected=0.001).collect()
+    assert len(strict) == 4 and all(r[rule] is None for r in strict for rule in quality.RULES)
+
+
 # languages
 
 
@@ -139,6 +161,20 @@ def test_chain_finds_marked_texts_and_spares_others(documents, spark):
     assert found[900].toxic < chain.limits[1]
 
 
+def test_a_rare_languages_toxic_words_are_learned(spark):
+    chance = random.Random(10)
+    plain, bad = {"en": [f"en{i}" for i in range(300)], "es": [f"es{i}" for i in range(300)]}, {"en": ["fool", "oaf"], "es": ["tonto", "bobo"]}
+    rows = []
+    for i in range(3000):
+        lang = "es" if i % 20 == 7 else "en"
+        marked = i // 20 % 4 == 0
+        rows.append((i, " ".join(chance.sample(plain[lang], 20) + chance.sample(bad[lang], 1) * marked), lang, int(marked)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    chain = toxicity.train(table, table.filter("doc_id < 2000").select(F.col("doc_id").alias("id"), "toxic"), ["toxic"], texts=600)
+    found = toxicity.score(table.filter("doc_id >= 2000").drop("toxic"), chain).collect()
+    assert all((r.toxic > chain.limits[0]) == (r.id // 20 % 4 == 0) for r in found)
+
+
 # personal data
 
 

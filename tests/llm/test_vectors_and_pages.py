@@ -69,6 +69,15 @@ def test_pages_survive_the_round_trip(spark):
     assert warc.archive_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_pages_without_an_id_and_repeated_rows_keep_their_records(spark):
+    long = "<p>" + "x" * 200
+    pages = [(None, "u", long), (None, "u", "short"), (7, "u", long), (7, "u", long), (8, None, long)]
+    read = warc.archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    found = sorted(((r.id, r.record_type, r.refers_to) for r in read.collect()), key=str)
+    assert found == sorted([(None, "response", None)] * 2 + [(7, "response", None)] * 2 + [(8, "revisit", 7)], key=str)
+    assert read.rdd.getNumPartitions() > 1
+
+
 def test_directories_with_64_bit_entries_and_compressed_members(monkeypatch):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 100)
     monkeypatch.setattr(zipfile, "ZIP_FILECOUNT_LIMIT", 2)
