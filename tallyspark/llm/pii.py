@@ -14,6 +14,9 @@ fixed patterns, variants of their matches and a pattern for keys name the spans.
 
 from __future__ import annotations
 
+import array
+import itertools
+import math
 import re
 import zlib
 from collections.abc import Iterator
@@ -29,6 +32,8 @@ from tallyspark.llm.batches import free_name, id_hash, sample_by_id, with_fields
 KINDS = ("email", "ip", "card", "phone")
 LEARNED_KINDS = (*KINDS, "secret")
 LONGEST = 16
+#: Pieces of a stretch whose candidates are scored together.
+PIECES_TOGETHER = 4096
 FEATURES = 1 << 12
 
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -111,7 +116,7 @@ def stretches(text: str) -> Iterator[tuple[int, int]]:
 class Candidates(NamedTuple):
     """Pieces of a stretch between ``cuts``, and the spans of pieces that could be an entity."""
 
-    cuts: list[int]
+    cuts: np.ndarray
     first: np.ndarray
     last: np.ndarray
     features: np.ndarray
@@ -139,13 +144,25 @@ def _alphabet(text: str) -> int:
     return kinds
 
 
-def candidates(text: str, start: int, end: int) -> Candidates:
-    """Spans within a stretch that hold a digit or at sign and start and end like an entity, with their features."""
-    cuts = [start, *(m.end() for m in _PIECE.finditer(text, start, end))]
+def pieces(text: str, start: int, end: int) -> np.ndarray:
+    """Where the pieces of a stretch start and end."""
+    ends = (m.end() for m in _PIECE.finditer(text, start, end))
+    return np.fromiter(itertools.chain((start,), ends), np.int64)
+
+
+def candidates(text: str, cuts: np.ndarray, begin: int = 0, stop: int | None = None) -> Candidates:
+    """Spans within a stretch that hold a digit or at sign and start and end like an entity, with their features.
+
+    Only those that start at pieces from ``begin`` to before ``stop``, in order.
+    """
+    start, offset = int(cuts[0]), begin
+    stop = len(cuts) - 1 if stop is None else stop
+    pieces_in_all = len(cuts) - 1
+    whole, cuts = cuts, cuts[begin : stop + LONGEST + 1].tolist()
     word = re.sub(r"[^a-z]+", " ", text[max(0, start - 24) : start].lower()).split()[-1:]
     cue = zlib.crc32(word[0].encode()) if word else 0
     first, last, features, barred = [], [], [], []
-    for i in range(len(cuts) - 1):
+    for i in range(stop - begin):
         opening = text[cuts[i]]
         if not (opening.isascii() and opening.isalnum() or opening in "+("):
             continue
@@ -171,40 +188,46 @@ def candidates(text: str, start: int, end: int) -> Candidates:
                 before.isalnum() * 2 + after.isalnum(),
                 ord(before) if before in "=\"'(+.-@:/" else 0,
                 ord(after) if after in "=\"').-@:/" else 0,
-                cue * 7 + (i == 0),
-                (i == 0) * 2 + (j == len(cuts) - 1),
+                cue * 7 + (i + offset == 0),
+                (i + offset == 0) * 2 + (j + offset == pieces_in_all),
                 0,
             )
-            first.append(i)
-            last.append(j)
+            first.append(i + offset)
+            last.append(j + offset)
             barred.append(_barred(span, digits))
             features.append([zlib.crc32(b"%d:%d" % x) % FEATURES for x in enumerate(told)])
-    return Candidates(cuts, np.array(first, int), np.array(last, int), np.array(features, int).reshape(-1, 12), np.array(barred, int).reshape(-1, len(LEARNED_KINDS)))
+    return Candidates(whole, np.array(first, int), np.array(last, int), np.array(features, int).reshape(-1, 12), np.array(barred, int).reshape(-1, len(LEARNED_KINDS)))
 
 
-def best_spans(weights: np.ndarray, found: Candidates) -> list[Span]:
-    """The most likely choice of spans that don't overlap, with their kinds."""
-    if not len(found.first):
-        return []
-    scores = weights[found.features].sum(axis=1) + found.barred
-    kind, score = scores.argmax(axis=1), scores.max(axis=1)
-    best, choice = [0.0] * len(found.cuts), [-1] * len(found.cuts)
-    by_end: dict[int, list[int]] = {}
-    for k, j in enumerate(found.last.tolist()):
-        by_end.setdefault(j, []).append(k)
-    for j in range(1, len(found.cuts)):
-        best[j] = best[j - 1]
-        for k in by_end.get(j, ()):
-            if (total := best[found.first[k]] + score[k]) > best[j]:
-                best[j], choice[j] = total, k
-    spans, j = [], len(found.cuts) - 1
+def best_spans(weights: np.ndarray, text: str, start: int, end: int) -> list[Span]:
+    """The most likely choice of spans in a stretch that don't overlap, with their kinds.
+
+    A span has few pieces, so candidates are scored a part of the stretch at a time.  What is kept
+    for each place is the best score up to it, and the length and kind of the span that ends there.
+    """
+    cuts = pieces(text, start, end)
+    best = array.array("d", [-math.inf]) * len(cuts)
+    length, kinds = bytearray(len(cuts)), bytearray(len(cuts))
+    best[0] = 0.0
+    for begin in range(0, len(cuts) - 1, PIECES_TOGETHER):
+        stop = min(begin + PIECES_TOGETHER, len(cuts) - 1)
+        found = candidates(text, cuts, begin, stop)
+        scores = weights[found.features].sum(axis=1) + found.barred
+        spans = zip(found.first.tolist(), found.last.tolist(), scores.argmax(axis=1).tolist(), scores.max(axis=1).tolist())
+        at = begin
+        for i, j, kind, score in itertools.chain(spans, [(stop, 0, 0, 0.0)]):
+            while at < i:  # no more spans end there
+                at += 1
+                if best[at] <= best[at - 1]:
+                    best[at], length[at] = best[at - 1], 0
+            if j and (total := best[i] + score) > best[j]:
+                best[j], length[j], kinds[j] = total, j - i, kind
+    chosen, j = [], len(cuts) - 1
     while j > 0:
-        if (k := choice[j]) < 0:
-            j -= 1
-        else:
-            j = int(found.first[k])
-            spans.append(Span(LEARNED_KINDS[kind[k]], found.cuts[j], found.cuts[found.last[k]]))
-    return spans[::-1]
+        if length[j]:
+            chosen.append(Span(LEARNED_KINDS[kinds[j]], int(cuts[j - length[j]]), int(cuts[j])))
+        j -= length[j] or 1
+    return chosen[::-1]
 
 
 def _chances(weights: np.ndarray, found: Candidates) -> np.ndarray:
@@ -228,7 +251,7 @@ def fit(examples: list[tuple[str, list[Span]]], epochs: int = 6) -> np.ndarray:
     prepared = []
     for text, spans in examples:
         for start, end in stretches(text):
-            found = candidates(text, start, end)
+            found = candidates(text, pieces(text, start, end))
             named = {(s.start, s.end): LEARNED_KINDS.index(s.kind) for s in spans}
             target = np.zeros((len(found.first), len(LEARNED_KINDS)))
             for k, (i, j) in enumerate(zip(found.first.tolist(), found.last.tolist())):
@@ -293,10 +316,10 @@ def find_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
         at, m = start, k
         while m < len(taken) and taken[m][0] < end:
             if taken[m][0] > at:
-                more += best_spans(weights, candidates(text, at, taken[m][0]))
+                more += best_spans(weights, text, at, taken[m][0])
             at, m = max(at, taken[m][1]), m + 1
         if at < end:
-            more += best_spans(weights, candidates(text, at, end))
+            more += best_spans(weights, text, at, end)
     return fixed, more
 
 

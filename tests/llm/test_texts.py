@@ -253,3 +253,12 @@ def test_context_is_learned_from_every_text(documents):
 def test_language_model_grows_with_the_corpus():
     sizes = [maxent.model_size(10**k) for k in (3, 8, 10, 12)]
     assert all(a < b and c < d for (a, c), (b, d) in zip(sizes, sizes[1:]))
+
+
+def test_long_stretches_are_searched_the_same_in_parts(monkeypatch):
+    chance = random.Random(12)
+    texts = [" ".join(str(chance.randrange(10 ** chance.randint(1, 9))) + chance.choice(["", ".5", "-7", "@x.org"]) for _ in range(400)) for _ in range(5)]
+    weights = np.random.default_rng(2).normal(size=(pii.FEATURES, len(pii.LEARNED_KINDS)))
+    whole = [pii.find_spans(text, weights)[1] for text in texts]
+    monkeypatch.setattr(pii, "PIECES_TOGETHER", 7)
+    assert [pii.find_spans(text, weights)[1] for text in texts] == whole and all(whole)
