@@ -1,7 +1,8 @@
 """Log-probabilities of texts under a hashed maximum-entropy language model.
 
 The tokens are a text's lower-case words and one end.  A token's probability is
-the softmax over classes of tokens times that over the tokens of its class:
+the softmax over groups of classes, times that over the classes of its group,
+times that over the tokens of its class, so that each token touches few weights:
 
 * the most frequent tokens are *heads*, in classes of equal size;
 * all others belong to a class by their last two bytes, which tell languages,
@@ -10,11 +11,12 @@ the softmax over classes of tokens times that over the tokens of its class:
 * tokens that no training text holds are one class more, as likely at first as
   a token that was seen once.
 
-Scores of classes and heads are their logarithmic share of the corpus plus the
+Scores of groups, classes and heads are their logarithmic share of the corpus plus the
 weights of hashed features of the text before them: the word before, the two
 words before, and the word before that one skipped.  Counts and weights both
 cover every training text.  The weights are fitted in rounds: each task runs
 gradient steps on its share of the texts, then the tasks' weights are averaged.
+One round is usual: more of them raised no score of texts held out.
 
 The longer the corpus, the more feature buckets and heads there are.  Their
 product, the number of weights, grows as the square root of the corpus.
@@ -40,10 +42,12 @@ SMOOTHING = 0.1
 TAIL_CLASSES = 40
 HEAD_CLASSES = 12
 UNSEEN = TAIL_CLASSES + HEAD_CLASSES
-CLASSES = UNSEEN + 1
+#: Classes of one group; the last group has fewer, and its other places are never chosen.
+GROUP_SIZE = 8
+GROUPS = UNSEEN // GROUP_SIZE + 1
 
 #: Feature buckets and heads of each class for a corpus of up to so many tokens; a longer one has more.
-LEAST_FEATURES = 1 << 13
+LEAST_FEATURES = 1 << 14
 LEAST_HEADS_PER_CLASS = 16
 LEAST_TOKENS = 1 << 24
 
@@ -68,16 +72,19 @@ class Model:
     #: The heads' hashes as signed numbers in ascending order, and the place of each in class order.
     head_hashes: np.ndarray
     head_places: np.ndarray
-    #: Corpus share of each class, and of each head within its class, as natural logarithms.
-    class_prior: np.ndarray
-    head_prior: np.ndarray
-    #: For each feature bucket a weight per class, and one per head.
-    class_weights: np.ndarray
-    head_weights: np.ndarray
+    #: For each of the three choices (a group, its class, that class's head), the corpus share of
+    #: every option as a natural logarithm: (places to choose at, options).
+    priors: tuple[np.ndarray, np.ndarray, np.ndarray]
+    #: The same with a weight for each feature bucket: (buckets, places to choose at, options).
+    weights: tuple[np.ndarray, np.ndarray, np.ndarray]
+
+    @property
+    def buckets(self) -> int:
+        return len(self.weights[0])
 
     @property
     def heads_per_class(self) -> int:
-        return len(self.head_prior) // HEAD_CLASSES
+        return self.priors[2].shape[1]
 
     def places(self, hashes: np.ndarray) -> np.ndarray:
         """Each token's place among the heads, or -1."""
@@ -123,78 +130,54 @@ def _features(text: np.ndarray, hashes: np.ndarray, buckets: int) -> np.ndarray:
     return np.stack([((mixed(x) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64) for x in hashed])
 
 
-def _log_total(scores: np.ndarray) -> np.ndarray:
-    return np.log(np.exp(scores).sum(axis=1, keepdims=True))
+def _choices(model: Model, place: np.ndarray, classes: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray, np.ndarray], ...]:
+    """For each of the three choices: which tokens make it, where, and the option that they take."""
+    every, heads = np.arange(len(classes)), np.flatnonzero(place >= 0)
+    group, within = np.divmod(classes, GROUP_SIZE)
+    return (every, np.zeros_like(group), group), (every, group, within), (heads, *np.divmod(place[heads], model.heads_per_class))
 
 
-def _forward(model: Model, buckets: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Scores of all classes; and for the tokens that are heads, their index, their class's heads and those' scores."""
-    scores = model.class_prior + model.class_weights[buckets[0]]
-    scores += model.class_weights[buckets[1]]
-    scores += model.class_weights[buckets[2]]
-    heads = np.flatnonzero(place >= 0)
-    group = place[heads] // model.heads_per_class
-    weights = model.head_weights.reshape(-1, model.heads_per_class)
-    own = model.head_prior.reshape(-1, model.heads_per_class)[group]
-    for k in range(3):
-        own = own + weights[buckets[k][heads] * HEAD_CLASSES + group]
-    return scores, heads, group, own
+def _scores(prior: np.ndarray, weights: np.ndarray, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Each token's scores of its options: their prior, plus the weights in the rows of its three features."""
+    scores = prior.take(at, 0)
+    for row in rows:
+        scores += weights.take(row, 0)
+    return scores
 
 
-def _shares(scores: np.ndarray) -> np.ndarray:
-    shares = np.exp(scores)
-    shares /= shares.sum(axis=1, keepdims=True)
-    return shares
+def _totals(scores: np.ndarray) -> np.ndarray:
+    """The row sums, by a product, which numpy does faster for short rows."""
+    return scores @ np.ones(scores.shape[1], scores.dtype)
 
 
-def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different keys in order, and the sum of the rows of each.
+def _step(model: Model, buckets: np.ndarray, place: np.ndarray, classes: np.ndarray, state: list[tuple[np.ndarray, np.ndarray]], rate: float) -> None:
+    """One gradient step on a batch of tokens; each weight moves less the larger its gradients have been.
 
-    Neighbours with the same key are added in pairs until each key has one row,
-    which numpy does faster than sums over runs of rows.
+    ``state`` has for each choice the squared gradients so far, and zeros to add up new ones in.
     """
-    at = np.argsort(keys, kind="stable")
-    keys = keys[at]
-    while True:
-        new = np.r_[True, keys[1:] != keys[:-1]]
-        if new.all():
-            return keys, values.take(at, 0)
-        first = np.flatnonzero(new)
-        place = np.arange(len(keys)) - np.repeat(first, np.diff(np.r_[first, len(keys)]))
-        left = np.flatnonzero(place % 2 == 0)
-        paired = np.flatnonzero(np.r_[place, 0][left + 1] % 2 == 1)
-        total = values.take(at[left], 0)
-        total[paired] += values.take(at[left[paired] + 1], 0)
-        keys, values, at = keys[left], total, np.arange(len(left))
-
-
-def _scaled_step(weights: np.ndarray, sizes: np.ndarray, rows: np.ndarray, error: np.ndarray, rate: float) -> None:
-    """Move the weights of some rows along the errors, each weight less the larger its gradients have been."""
-    if not len(rows):
-        return
-    seen, gradient = _summed(rows, error)
-    size = sizes[seen] + gradient**2
-    sizes[seen] = size
-    weights[seen] += np.float32(rate) * gradient / np.sqrt(size + 1)
-
-
-def _step(model: Model, buckets: np.ndarray, place: np.ndarray, classes: np.ndarray, sizes: list[np.ndarray], rate: float) -> None:
-    """One gradient step on a batch of tokens."""
-    scores, heads, group, own = _forward(model, buckets, place)
-    error = -_shares(scores)
-    error[np.arange(len(classes)), classes] += 1
-    own_error = -_shares(own)
-    own_error[np.arange(len(heads)), place[heads] % model.heads_per_class] += 1
-    head_weights = model.head_weights.reshape(-1, model.heads_per_class)
-    for k in range(3):
-        _scaled_step(model.class_weights, sizes[0], buckets[k], error, rate)
-        _scaled_step(head_weights, sizes[1], buckets[k][heads] * HEAD_CLASSES + group, own_error, rate)
-
-
-def _train_task(model: Model, batches: Iterator[pa.RecordBatch], rate: float, batch_tokens: int = 1 << 16) -> tuple[np.ndarray, np.ndarray, int]:
-    """Gradient steps over a task's texts, starting from the shared weights."""
-    model = replace(model, class_weights=model.class_weights.copy(), head_weights=model.head_weights.copy())
-    sizes = [np.zeros_like(model.class_weights), np.zeros_like(model.head_weights).reshape(-1, model.heads_per_class)]
+    for prior, weights, (sizes, total), (tokens, at, option) in zip(model.priors, model.weights, state, _choices(model, place, classes)):
+        places, options = prior.shape
+        weights = weights.reshape(-1, options)
+        rows = buckets[:, tokens] * places + at
+        error = np.exp(_scores(prior, weights, rows, at))
+        error /= -_totals(error)[:, None]
+        error[np.arange(len(tokens)), option] += 1
+        for row in rows:
+            np.add.at(total.reshape(-1), (row[:, None] * options + np.arange(options)).ravel(), error.ravel())
+        used = np.zeros(len(weights), bool)
+        used[rows] = True
+        seen = np.flatnonzero(used)
+        gradient = total.take(seen, 0)
+        total[seen] = 0
+        size = sizes.take(seen, 0) + gradient**2
+        sizes[seen] = size
+        weights[seen] += np.float32(rate) * gradient / np.sqrt(size + 1)
+
+
+def _train_task(model: Model, batches: Iterator[pa.RecordBatch], rate: float, batch_tokens: int = 1 << 16) -> tuple[np.ndarray, int]:
+    """Gradient steps over a task's texts, starting from the shared weights: each bucket's new weights, and the tokens seen."""
+    model = replace(model, weights=tuple(x.copy() for x in model.weights))
+    state = [tuple(np.zeros((x.shape[0] * x.shape[1], x.shape[2]), np.float32) for _ in range(2)) for x in model.weights]
     seen = 0
     for batch in batches:
         for part in text_slices(batch.column(0), batch_tokens * 6):
@@ -203,20 +186,18 @@ def _train_task(model: Model, batches: Iterator[pa.RecordBatch], rate: float, ba
                 cut = slice(start, start + batch_tokens)
                 place = model.places(hashes[cut])
                 target = np.where(place >= 0, TAIL_CLASSES + place // model.heads_per_class, classes[cut])
-                _step(model, _features(text[cut], hashes[cut], len(model.class_weights)), place, target, sizes, rate)
+                _step(model, _features(text[cut], hashes[cut], model.buckets), place, target, state, rate)
             seen += len(text)
-    return model.class_weights, model.head_weights, seen
+    return np.concatenate([x.reshape(model.buckets, -1) for x in model.weights], axis=1), seen
 
 
 def _average(tasks: pa.Table) -> pa.Table:
     """The tasks' mean weights for one run of feature buckets, each task counting by its tokens."""
     seen = tasks.column("seen").to_pylist()
-    means = []
-    for name in ("classes", "heads"):
-        # the sums of half-precision weights are all but exact, in whatever order the tasks arrive
-        total = sum(n * np.frombuffer(x.as_py(), np.float16).astype(np.float64) for n, x in zip(seen, tasks.column(name)))
-        means.append(pa.array([(total / sum(seen)).astype(np.float32).tobytes()], pa.binary()))
-    return pa.table([tasks.column("first").slice(0, 1), *means], ["first", "classes", "heads"])
+    # the sums of half-precision weights are all but exact, in whatever order the tasks arrive
+    total = sum(n * np.frombuffer(x.as_py(), np.float16).astype(np.float64) for n, x in zip(seen, tasks.column("weights")))
+    mean = pa.array([(total / sum(seen)).astype(np.float16).tobytes()], pa.binary())
+    return pa.table([tasks.column("first").slice(0, 1), mean], ["first", "weights"])
 
 
 def _fit(model: Model, texts: DataFrame, rounds: int) -> Model:
@@ -226,19 +207,17 @@ def _fit(model: Model, texts: DataFrame, rounds: int) -> Model:
         shared = spark.sparkContext.broadcast(model)
 
         def train(batches: Iterator[pa.RecordBatch], shared=shared, rate=0.5 / (turn + 1)) -> Iterator[pa.RecordBatch]:
-            classes, heads, seen = _train_task(shared.value, batches, rate)
-            for first in range(0, len(classes) if seen else 0, BUCKETS_AT_ONCE):
-                run = slice(first, first + BUCKETS_AT_ONCE)
-                weights = [pa.array([x[run].astype(np.float16).tobytes()], pa.binary()) for x in (classes, heads)]
-                yield pa.RecordBatch.from_arrays([pa.array([first]), pa.array([seen]), *weights], ["first", "seen", "classes", "heads"])
-
-        trained = texts.mapInArrow(train, "first long, seen long, classes binary, heads binary")
-        classes, heads = model.class_weights.copy(), model.head_weights.copy()
-        for row in trained.groupBy("first").applyInArrow(_average, "first long, classes binary, heads binary").collect():
-            run = slice(row.first, row.first + BUCKETS_AT_ONCE)
-            classes[run] = np.frombuffer(row.classes, np.float32).reshape(classes[run].shape)
-            heads[run] = np.frombuffer(row.heads, np.float32).reshape(heads[run].shape)
-        model = replace(model, class_weights=classes, head_weights=heads)
+            weights, seen = _train_task(shared.value, batches, rate)
+            for first in range(0, len(weights) if seen else 0, BUCKETS_AT_ONCE):
+                run = pa.array([weights[first : first + BUCKETS_AT_ONCE].astype(np.float16).tobytes()], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array([first]), pa.array([seen]), run], ["first", "seen", "weights"])
+
+        trained = texts.mapInArrow(train, "first long, seen long, weights binary")
+        runs = trained.groupBy("first").applyInArrow(_average, "first long, weights binary").collect()
+        if runs:
+            weights = np.frombuffer(b"".join(r.weights for r in sorted(runs, key=lambda r: r.first)), np.float16).reshape(model.buckets, -1)
+            ends = np.cumsum([x[0].size for x in model.weights])[:-1]
+            model = replace(model, weights=tuple(x.astype(np.float32).reshape(y.shape) for x, y in zip(np.split(weights, ends, axis=1), model.weights)))
     return model
 
 
@@ -265,7 +244,7 @@ def _count_model(counts: DataFrame) -> Model:
     features, heads_per_class = model_size(tokens)
     heads = counts.orderBy(F.desc("uses"), "word").limit(HEAD_CLASSES * heads_per_class).collect()
     hashes = np.array([r.word for r in heads], np.int64)
-    mass = np.full(CLASSES, SMOOTHING)
+    mass = np.full(GROUPS * GROUP_SIZE, SMOOTHING)
     for number, row in tails.items():
         mass[number] += row.uses + SMOOTHING * row.words
     head_mass = np.full(HEAD_CLASSES * heads_per_class, 1e-9)
@@ -275,13 +254,12 @@ def _count_model(counts: DataFrame) -> Model:
     grouped = head_mass.reshape(HEAD_CLASSES, heads_per_class)
     mass[TAIL_CLASSES:UNSEEN] = grouped.sum(axis=1)
     mass[UNSEEN] = SMOOTHING + sum(r.once for r in tails.values())
+    mass[UNSEEN + 1 :] = 0
+    by_group = np.maximum(mass, 1e-9).reshape(GROUPS, GROUP_SIZE)
     order = np.argsort(hashes)
-    return Model(
-        tokens, distinct, hashes[order], np.arange(len(hashes))[order],
-        np.log(np.maximum(mass, 1e-9) / mass.sum()).astype(np.float32),
-        np.log(grouped / grouped.sum(axis=1, keepdims=True)).ravel().astype(np.float32),
-        np.zeros((features, CLASSES), np.float32), np.zeros((features, head_mass.size), np.float32),
-    )
+    priors = tuple(np.log(x / x.sum(axis=1, keepdims=True)).astype(np.float32) for x in (by_group.sum(axis=1)[None], by_group, grouped))
+    weights = tuple(np.zeros((features, *x.shape), np.float32) for x in priors)
+    return Model(tokens, distinct, hashes[order], np.arange(len(hashes))[order], priors, weights)
 
 
 def _score_block(model: Model, tails: np.ndarray, documents: pa.Table, counts: pa.Table) -> pa.Table:
@@ -296,12 +274,15 @@ def _score_block(model: Model, tails: np.ndarray, documents: pa.Table, counts: p
         before = max(0, start - 2)
         cut = slice(start, start + (1 << 15))
         place = np.where(uses[cut] > 0, model.places(hashes[cut]), -1)
-        buckets = _features(text[before : cut.stop], hashes[before : cut.stop], len(model.class_weights))[:, start - before :]
-        scores, heads, _, own = _forward(model, buckets, place)
+        buckets = _features(text[before : cut.stop], hashes[before : cut.stop], model.buckets)[:, start - before :]
         target = np.where(uses[cut] == 0, UNSEEN, np.where(place >= 0, TAIL_CLASSES + place // model.heads_per_class, classes[cut]))
-        within = np.where(uses[cut] == 0, 0.0, np.log(uses[cut] + SMOOTHING) - tails[classes[cut]])
-        within[heads] = own[np.arange(len(heads)), place[heads] % model.heads_per_class] - _log_total(own)[:, 0]
-        score[cut] = (scores[np.arange(len(target)), target] - _log_total(scores)[:, 0] + within) / np.log(10)
+        # a tail word's share of its class is known; all other factors are the model's
+        natural = np.where((uses[cut] == 0) | (place >= 0), 0.0, np.log(uses[cut] + SMOOTHING) - tails[classes[cut]])
+        for prior, weights, (tokens, at, option) in zip(model.priors, model.weights, _choices(model, place, target)):
+            places, options = prior.shape
+            scores = _scores(prior, weights.reshape(-1, options), buckets[:, tokens] * places + at, at)
+            natural[tokens] += scores[np.arange(len(tokens)), option] - np.log(_totals(np.exp(scores)))
+        score[cut] = natural / np.log(10)
     n = documents.num_rows
     return pa.table(
         {
@@ -321,7 +302,7 @@ def score_texts(
     held_out: str,
     id_column: str = "doc_id",
     text_column: str = "text",
-    rounds: int = 3,
+    rounds: int = 1,
     block_bytes: int = 16 << 20,
 ) -> DataFrame:
     """(id, held_out, n_tokens, n_known, train_tokens, base_score, score) of every text.
@@ -360,7 +341,7 @@ def score_texts(
     )
     counts = stored(counts, "word-counts")
     model = _count_model(counts)
-    tasks = max(LEAST_TASKS, size // (TEXT_PER_WEIGHTS * (model.class_weights.nbytes + model.head_weights.nbytes)))
+    tasks = max(LEAST_TASKS, size // (TEXT_PER_WEIGHTS * sum(x.nbytes for x in model.weights)))
     model = _fit(model, chosen.filter("not held_out").select("text").coalesce(tasks), rounds)
     # words of a tail class share what its heads leave over
     mass = dict(counts.groupBy("class").agg(F.sum(F.col("uses") + SMOOTHING)).collect())
