@@ -176,7 +176,8 @@ def _step(model: Model, buckets: np.ndarray, place: np.ndarray, classes: np.ndar
 
 def _train_task(model: Model, batches: Iterator[pa.RecordBatch], rate: float, batch_tokens: int = 1 << 16) -> tuple[np.ndarray, int]:
     """Gradient steps over a task's texts, starting from the shared weights: each bucket's new weights, and the tokens seen."""
-    model = replace(model, weights=tuple(x.copy() for x in model.weights))
+    # cast, not only copied: np.add.at takes twenty times as long for the number types of arrays that were sent to the task
+    model = replace(model, **{name: tuple(x.astype(np.float32) for x in getattr(model, name)) for name in ("priors", "weights")})
     state = [tuple(np.zeros((x.shape[0] * x.shape[1], x.shape[2]), np.float32) for _ in range(2)) for x in model.weights]
     seen = 0
     for batch in batches:
