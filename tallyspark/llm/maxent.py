@@ -234,7 +234,7 @@ def _block_tokens(held_out: pa.Array, texts: pa.Array) -> tuple[np.ndarray, ...]
     parts = []
     for part in text_slices(texts):
         text, hashes, classes = tokens_of(part.data, part.offsets)
-        parts.append((text + part.start, hashes, classes))
+        parts.append(((text + part.start).astype(np.int32), hashes, classes.astype(np.int8)))
     return held_out.to_numpy(zero_copy_only=False).astype(bool), *map(np.concatenate, zip(*parts))
 
 
