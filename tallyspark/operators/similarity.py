@@ -76,8 +76,9 @@ def similar_texts(texts: DataFrame, column: str) -> DataFrame:
     known = texts.select(F.col(column).alias("text")).filter(F.col("text").isNotNull()).distinct()
     known = known.withColumn("id", F.xxhash64("text"))
     filed = known.select("id", "text").mapInArrow(_filed, "id long, place long")
-    # numbers can coincide, so the texts themselves are compared in the end
-    together = filed.join(filed.withColumnRenamed("id", "other"), "place").filter(F.col("id") < F.col("other"))
+    # There are hundreds of numbers to a text, which Spark's estimate doesn't know: the hint keeps it from broadcasting them.
+    # Numbers can coincide, so the texts themselves are compared in the end.
+    together = filed.hint("merge").join(filed.withColumnRenamed("id", "other"), "place").filter(F.col("id") < F.col("other"))
     pairs = together.select("id", "other").distinct()
     one = known.select("id", F.col("text").alias("one"))
     other = known.select(F.col("id").alias("other"), F.col("text").alias("two"))

@@ -70,3 +70,10 @@ def test_similar_texts_equal_those_by_comparing_all(spark):
     frame = spark.createDataFrame([(t,) for t in [*texts, None, None]], "name string")
     found = [tuple(r) for r in similar_texts(frame, "name").collect()]
     assert len(found) == len(set(found)) and set(found) == {p for p in expected if p[2] <= 2}
+
+
+def test_numbers_of_texts_are_never_broadcast(spark):
+    plan = similar_texts(spark.createDataFrame([("фірма",), ("фірми",)], "name string"), "name")
+    lines = plan._jdf.queryExecution().executedPlan().toString().splitlines()
+    matched = [line for line in lines if "Join [place" in line]
+    assert matched and all("SortMergeJoin" in line for line in matched)
