@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.operators.relational import distinct_rows
 from tallyspark.session import stored
 from tallyspark.sources.store import Store
 
@@ -46,7 +47,7 @@ def daily_histories(sales: DataFrame) -> DataFrame:
 
     ``usual`` has the units with single unusual days cut down, and ``total`` is their sum.
     """
-    sold = sales.distinct().filter((F.col("quantity") > 0) & F.col("product_id").isNotNull() & F.col("sale_date").isNotNull())
+    sold = distinct_rows(sales).filter((F.col("quantity") > 0) & F.col("product_id").isNotNull() & F.col("sale_date").isNotNull())
     daily = sold.groupBy("product_id", F.unix_date("sale_date").alias("day")).agg(F.sum("quantity").cast("double").alias("units"))
     histories = daily.groupBy("product_id").agg(
         F.array_sort(F.collect_list(F.struct("day", "units"))).alias("history"), F.median("units").alias("median")

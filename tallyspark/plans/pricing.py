@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.money import gross_amount
 from tallyspark.functions.text import name_key
 from tallyspark.functions.times import utc_date
+from tallyspark.operators.relational import distinct_rows
 from tallyspark.plans.inserts import PRODUCT_MONEY_SQL, coerce_product_lines
 from tallyspark.schema import GROSS_SUM_TYPE
 from tallyspark.sources.store import Store
@@ -43,7 +44,7 @@ def latest_before(days: DataFrame, prices: DataFrame) -> DataFrame:
 
 def sales_at_listed_price(store: Store, product_lines: DataFrame) -> DataFrame:
     """Each dated sale with every product row of its id: the price listed before that day, today's, and both amounts."""
-    sales = store.sales.distinct().filter(F.col("sale_date").isNotNull() & F.col("product_id").isNotNull())
+    sales = distinct_rows(store.sales).filter(F.col("sale_date").isNotNull() & F.col("product_id").isNotNull())
     products = store.products.distinct().select(
         "product_id",
         F.col("price").alias("current_price"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.operators.relational import distinct_rows
 from tallyspark.operators.sequence import running_total
 from tallyspark.plans.analytics import price_per_product
 from tallyspark.schema import GROSS_SUM_TYPE
@@ -18,7 +19,7 @@ def allocate_stock_to_sales(store: Store) -> DataFrame:
     positive quantity need nothing and are left out.
     """
     sales = (
-        store.sales.distinct()
+        distinct_rows(store.sales)
         .filter(F.col("product_id").isNotNull() & (F.col("quantity") > 0))
         .select("sale_id", "sale_date", "product_id", "quantity")
     )
@@ -40,7 +41,7 @@ def allocate_stock_to_sales(store: Store) -> DataFrame:
 def product_abc_classes(store: Store, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Class products by gross revenue: A until ``a_percent`` of the total is reached, B until ``b_percent``, then C."""
     # units are summed before the join, so a popular product's sales are never shuffled
-    units = store.sales.distinct().groupBy("product_id").agg(F.sum("quantity").cast("decimal(18,0)").alias("units"))
+    units = distinct_rows(store.sales).groupBy("product_id").agg(F.sum("quantity").cast("decimal(18,0)").alias("units"))
     gross = (
         units.join(price_per_product(store.products), "product_id")
         .select("product_id", (F.col("price") * F.col("units")).cast(GROSS_SUM_TYPE).alias("gross_amount"))
