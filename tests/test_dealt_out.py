@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tallyspark.plans import pricing, reports
+from tallyspark.plans import checks, pricing, reports
 from tallyspark.sources.store import read_store, read_table
 
 
@@ -26,6 +26,7 @@ def groups_where_read(frame, column: str) -> bool:
         reports.delivery_sales,
         reports.all_client_totals,
         reports.client_purchase_history_by_name,
+        checks.validate_sales,
     ],
 )
 def test_sales_are_not_grouped_where_they_are_read(spark, data_dir, job):
@@ -36,3 +37,12 @@ def test_valued_sales_are_not_grouped_where_they_are_read(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     frame = pricing.sales_at_listed_price(read_store(spark, folder), read_table(spark, folder, "product_inserts"))
     assert not groups_where_read(frame, "sale_id")
+
+
+
+
+def test_every_row_of_a_reused_id_is_found(spark, edge):
+    twice = edge.sales.filter("sale_id = 1")
+    store = type(edge)(edge.clients, edge.products, edge.sales.union(twice).union(edge.sales.filter("sale_id = 2").selectExpr("sale_id", "sale_date", "client_id", "product_id", "quantity + 1", "discount", "payment_method", "delivery_needed", "delivery_cost")))
+    found = {(r.sale_id, r.quantity, r.copies) for r in checks.validate_sales(store).collect() if "primary_key" in r.violations}
+    assert found == {(1, 2, 2), (2, 1, 1), (2, 2, 1)}
