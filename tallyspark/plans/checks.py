@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyspark import schema as S
 from tallyspark.operators import quality as Q
+from tallyspark.operators.relational import dealt_out
 from tallyspark.operators.sequence import max_of_earlier
 from tallyspark.sources.store import Store
 
@@ -98,11 +99,10 @@ def backdated_sales(store: Store, min_days: int = 8) -> DataFrame:
     wrong date).  An earlier sale id counts with the latest date of its rows;
     each row of an id is judged by its own date.
     """
-    per_id = store.sales.filter(F.col("sale_date").isNotNull()).groupBy("sale_id").agg(
-        F.max("sale_date").alias("_latest")
-    )
+    dated = dealt_out(store.sales.filter(F.col("sale_date").isNotNull()).select("sale_id", "sale_date"), "sale_id")
+    per_id = dated.groupBy("sale_id").agg(F.max("sale_date").alias("_latest"))
     earlier = max_of_earlier(per_id, "sale_id", "_latest", "previous_max_date")
-    rows = store.sales.filter(F.col("sale_date").isNotNull()).select("sale_id", "sale_date").distinct()
+    rows = dated.distinct()
     late = F.datediff("previous_max_date", "sale_date") >= min_days
     return rows.join(earlier.select("sale_id", "previous_max_date"), "sale_id").filter(late).select(
         "sale_id",
