@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tallyspark.plans import checks, pricing, reports
+from tallyspark.plans import analytics, checks, pricing, reports
 from tallyspark.sources.store import read_store, read_table
 
 
@@ -27,6 +27,7 @@ def groups_where_read(frame, column: str) -> bool:
         reports.all_client_totals,
         reports.client_purchase_history_by_name,
         checks.validate_sales,
+        analytics.client_buying_periods,
     ],
 )
 def test_sales_are_not_grouped_where_they_are_read(spark, data_dir, job):
