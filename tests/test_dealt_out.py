@@ -28,6 +28,7 @@ def groups_where_read(frame, column: str) -> bool:
         reports.client_purchase_history_by_name,
         checks.validate_sales,
         analytics.client_buying_periods,
+        analytics.sales_cube_kind_payment_delivery,
     ],
 )
 def test_sales_are_not_grouped_where_they_are_read(spark, data_dir, job):
