@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark import schema as S
 from tallyspark.functions.text import fit_to_limit
 from tallyspark.operators.quality import TABLE_RULES, reference_flags, rule_names
+from tallyspark.operators.relational import dealt_out
 from tallyspark.session import stored
 from tallyspark.sources.store import Store
 
@@ -17,18 +18,17 @@ from tallyspark.sources.store import Store
 def _judged(table: DataFrame, name: str, parents: dict[str, DataFrame]) -> DataFrame:
     """Distinct rows with the rules that any row of their id breaks; an id on several different rows breaks its key."""
     key = S.PRIMARY_KEYS[name]
-    rows = table.distinct()
+    rows = dealt_out(table, key).distinct()
     flags = TABLE_RULES[name]()
     if parents:
         rows = reference_flags(rows, parents)
         flags["foreign_key"] = F.col("_fk_broken")
     rows = rows.withColumn("_broken", rule_names(flags))
-    reused = F.when((F.count(F.lit(1)) > 1) | F.col(key).isNull(), F.array(F.lit("primary_key"))).otherwise(F.array().cast("array<string>"))
+    of_id = Window.partitionBy(key)
+    reused = F.when((F.count(F.lit(1)).over(of_id) > 1) | F.col(key).isNull(), F.array(F.lit("primary_key"))).otherwise(F.array().cast("array<string>"))
     # a set of rule lists stays small however many rows an id has
-    broken = F.flatten(F.collect_set("_broken"))
-    of_id = rows.groupBy(key).agg(F.array_sort(F.array_union(broken, reused)).alias("violations"))
-    of_id = of_id.withColumnRenamed(key, "_id")
-    return rows.join(of_id, F.col(key).eqNullSafe(F.col("_id"))).select(*S.SCHEMAS[name].fieldNames(), "violations")
+    broken = F.flatten(F.collect_set("_broken").over(of_id))
+    return rows.select(*S.SCHEMAS[name].fieldNames(), F.array_sort(F.array_union(broken, reused)).alias("violations"))
 
 
 def publish_valid_store(spark: SparkSession, store: Store, root: str) -> DataFrame:
