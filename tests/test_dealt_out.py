@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallyspark.plans import analytics, checks, pricing, reports
+from tallyspark.plans.catalog import report_view_statements
 from tallyspark.sources.store import read_store, read_table
 
 
@@ -42,6 +43,11 @@ def test_valued_sales_are_not_grouped_where_they_are_read(spark, data_dir):
 
 
 
+def test_report_views_deal_sales_out_first(spark, data_dir):
+    read_store(spark, f"{data_dir}/sf0.001").sales.createOrReplaceTempView("store_sales")
+    source = re.search(r"\(SELECT DISTINCT \* FROM \(SELECT .*?store_sales\)\)", report_view_statements("shop")["delivery_sales"])
+    assert not groups_where_read(spark.sql(source[0][1:-1].replace("shop.", "")), "sale_id")
+
 
 def test_every_row_of_a_reused_id_is_found(spark, edge):
     twice = edge.sales.filter("sale_id = 1")
