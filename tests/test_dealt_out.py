@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tallyspark.plans import analytics, checks, pricing, reports
+from tallyspark.plans import analytics, checks, inserts, pricing, reports
 from tallyspark.plans.catalog import report_view_statements
 from tallyspark.sources.store import read_store, read_table
 
@@ -42,6 +42,10 @@ def test_valued_sales_are_not_grouped_where_they_are_read(spark, data_dir):
     assert not groups_where_read(frame, "sale_id")
 
 
+def test_insert_lines_are_not_grouped_where_they_are_read(spark, data_dir):
+    lines = inserts.first_copies(read_table(spark, f"{data_dir}/sf0.001", "sale_inserts"))
+    assert not groups_where_read(lines, "line_no")
+
 
 def test_report_views_deal_sales_out_first(spark, data_dir):
     read_store(spark, f"{data_dir}/sf0.001").sales.createOrReplaceTempView("store_sales")
