@@ -159,12 +159,11 @@ def all_client_purchase_histories(store: Store) -> DataFrame:
 
     Numbering is range-partitioned on (client, date, sale, product), so the
     wholesale client's lines spread over many tasks instead of one window.
+    Repeated sales are dropped there too: whole product rows are joined, so
+    lines of different ones stay apart.
     """
-    t = store.distinct()
-    sales = t.sales.filter(F.col("client_id").isNotNull())
-    lines = join_sales_products(sales, t.products.select("product_id", "product_name")).select(
-        "client_id", *PURCHASE_COLUMNS
-    )
+    sales = store.sales.filter(F.col("client_id").isNotNull())
+    lines = join_sales_products(sales, store.products.distinct())
     order = [
         F.col("sale_date").asc_nulls_last(),
         F.col("sale_id").asc(),
@@ -175,7 +174,7 @@ def all_client_purchase_histories(store: Store) -> DataFrame:
         F.col("delivery_needed").asc_nulls_last(),
         F.col("delivery_cost").asc_nulls_last(),
     ]
-    numbered = number_rows(lines, order, partition_by=["client_id"], name="seq")
+    numbered = number_rows(lines, order, partition_by=["client_id"], name="seq", distinct=True)
     return numbered.select("client_id", F.col("seq").cast("int").alias("seq"), *PURCHASE_COLUMNS)
 
 
