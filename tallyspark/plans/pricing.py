@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.money import gross_amount
 from tallyspark.functions.text import name_key
 from tallyspark.functions.times import utc_date
-from tallyspark.operators.relational import distinct_rows
+from tallyspark.operators.relational import dealt_out, hashed
 from tallyspark.plans.inserts import PRODUCT_MONEY_SQL, coerce_product_lines
 from tallyspark.schema import GROSS_SUM_TYPE
 from tallyspark.sources.store import Store
@@ -36,6 +36,7 @@ def latest_before(days: DataFrame, prices: DataFrame) -> DataFrame:
     both = prices.select("name_key", "day", "price", F.lit(True).alias("listed")).unionByName(
         days.select("name_key", "day", F.lit(None).cast("decimal(10,2)").alias("price"), F.lit(False).alias("listed"))
     )
+    both = dealt_out(both, "name_key")
     # on the same day the question comes before the new price
     earlier = Window.partitionBy("name_key").orderBy("day", "listed").rowsBetween(Window.unboundedPreceding, 0)
     found = both.withColumn("listed_price", F.last("price", ignorenulls=True).over(earlier))
@@ -44,14 +45,17 @@ def latest_before(days: DataFrame, prices: DataFrame) -> DataFrame:
 
 def sales_at_listed_price(store: Store, product_lines: DataFrame) -> DataFrame:
     """Each dated sale with every product row of its id: the price listed before that day, today's, and both amounts."""
-    sales = distinct_rows(store.sales).filter(F.col("sale_date").isNotNull() & F.col("product_id").isNotNull())
+    dated = store.sales.filter(F.col("sale_date").isNotNull() & F.col("product_id").isNotNull())
+    # dealt out as the join below needs them: they are shuffled once, into all partitions
+    sales = dealt_out(dated, "product_id", "sale_date").distinct()
     products = store.products.distinct().select(
         "product_id",
         F.col("price").alias("current_price"),
         # no normalized name holds a line break, so products without a name match no price and don't crowd one group
         F.coalesce(name_key("product_name"), F.concat(F.lit("\n"), F.col("product_id").cast("string"))).alias("name_key"),
     )
-    days = sales.select("product_id", F.col("sale_date").alias("day")).distinct().join(products, "product_id")
+    days = sales.select("product_id", F.col("sale_date").alias("day")).distinct().join(hashed(products), "product_id")
+    days = dealt_out(days, "name_key", "day")
     listed = latest_before(days.select("name_key", "day").distinct(), prices_by_day(product_lines))
     values = days.join(listed, ["name_key", "day"]).withColumnRenamed("day", "sale_date").drop("name_key")
     return sales.join(values, ["product_id", "sale_date"]).select(
