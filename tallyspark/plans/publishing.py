@@ -21,7 +21,7 @@ def _judged(table: DataFrame, name: str, parents: dict[str, DataFrame]) -> DataF
     rows = dealt_out(table, key).distinct()
     flags = TABLE_RULES[name]()
     if parents:
-        rows = reference_flags(rows, parents)
+        rows = reference_flags(rows, parents, table)
         flags["foreign_key"] = F.col("_fk_broken")
     rows = rows.withColumn("_broken", rule_names(flags))
     of_id = Window.partitionBy(key)
