@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tallyspark.operators import quality
 from tallyspark.operators.relational import left_join_chain
 from tallyspark.plans import analytics, checks, inserts, loading, pricing, reports
 from tallyspark.plans.catalog import report_view_statements
@@ -73,6 +74,24 @@ def test_checked_sales_are_shuffled_only_by_their_id(spark, data_dir):
     assert re.findall(r"Exchange hashpartitioning\((\w+)#", plan) == ["sale_id"]
 
 
+def test_only_sales_that_break_a_rule_are_shuffled_whole(spark, data_dir):
+    plan = checks.validate_sales(read_store(spark, f"{data_dir}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    shuffle = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(sale_id#" in line)
+    assert any("Filter" in line and "_pk_broken" in line for line in lines[shuffle:])
+    assert "Window" not in plan
+
+
+def test_many_broken_ids_are_found_like_few(spark, edge, monkeypatch):
+    store = type(edge)(edge.clients.filter("client_id > 2"), edge.products, edge.sales.union(edge.sales.filter("sale_id < 5")))
+    few = sorted(checks.validate_sales(store).collect(), key=str)
+    monkeypatch.setattr(quality, "_MOST_IDS_HELD", 0)
+    monkeypatch.setattr(quality, "_IDS_PER_TASK", 3)
+    many = checks.validate_sales(store)
+    assert "ShuffledHashJoin" in many._jdf.queryExecution().executedPlan().toString()
+    assert few and sorted(many.collect(), key=str) == few
+
+
 def test_views_do_not_sort_sales_to_find_their_client_or_product():
     statements = report_view_statements("shop")
     assert all("SHUFFLE_HASH(c, p)" in statements[name] for name in ("cash_sales", "delivery_sales"))
