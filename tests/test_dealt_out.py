@@ -104,6 +104,17 @@ def test_sale_lines_are_not_sorted_to_check_their_references(spark, data_dir):
     assert plan.count("ShuffledHashJoin") == 2
 
 
+def test_batch_loads_check_sale_lines_where_they_are_read(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    lines, store = read_table(spark, folder, "sale_inserts"), read_store(spark, folder)
+    checked = loading.check_lines_in_place(lines, store)
+    assert "Exchange hashpartitioning" not in checked._jdf.queryExecution().executedPlan().toString()
+    expected = loading.check_sale_lines(inserts.coerce_sale_lines(lines), store, with_length=True)
+    assert checked.columns == expected.columns
+    assert checked.filter("array_contains(violations, 'foreign_key')").count() > 0
+    assert checked.exceptAll(expected).isEmpty() and expected.exceptAll(checked).isEmpty()
+
+
 def test_dated_sales_are_shuffled_once_to_find_their_price(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     frame = pricing.sales_at_listed_price(read_store(spark, folder), read_table(spark, folder, "product_inserts"))
